@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators import distribution, history, listings, quality, ranking, reshape, rollups
+from feedlake.operators import distribution, graph, history, listings, model, quality, ranking, reshape, rollups, text
 from feedlake.plans import daily, gold, silver, state
 from feedlake.sources import lake
 from feedlake.sources.tables import read_table
 from feedlake.sources.workspace import scratch_root
+from feedlake.streaming import landing as landing_stream
+from feedlake.streaming import silver as silver_stream
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -349,3 +351,59 @@ def upsert_post_state(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_root(spark, "post_state")
     source = silver.silver_popular(_t(spark, folder, "post_snapshots"))
     return state.upsert_post_state(spark, root, _t(spark, folder, "post_history"), source)
+
+
+# Text, graph and model analytics.
+
+
+def title_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return text.title_word_counts(_t(spark, folder, "post_history"))
+
+
+def author_subreddit_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.author_subreddit_components(_t(spark, folder, "post_history"))
+
+
+def subreddit_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.subreddit_rank(_t(spark, folder, "post_history"))
+
+
+def award_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.award_likelihood_model(_t(spark, folder, "post_history"), _t(spark, folder, "award_history"))
+
+
+# Streaming jobs, run over the table's file until it is fully processed.
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream_bronze")
+    _await(landing_stream.start_landing_to_bronze(spark, folder, root, f"{root}/_checkpoint",
+                                                  path_glob="listing_pages.parquet"))
+    return landing_stream.streamed_bronze(spark, root)
+
+
+def stream_unique_post_observations(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream_unique")
+    _await(landing_stream.start_unique_post_observations(spark, folder, f"{root}/out", f"{root}/_checkpoint",
+                                                         path_glob="listing_pages.parquet"))
+    return landing_stream.streamed_unique_observations(spark, f"{root}/out")
+
+
+def stream_daily_subreddit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream_activity")
+    _await(landing_stream.start_daily_subreddit_activity(spark, folder, f"{root}/out", f"{root}/_checkpoint",
+                                                         path_glob="listing_pages.parquet"))
+    return landing_stream.daily_subreddit_activity(spark, f"{root}/out")
+
+
+def stream_silver_popular(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_root(spark, "stream_silver")
+    _await(silver_stream.start_silver_popular(spark, folder, f"{root}/out", f"{root}/_checkpoint",
+                                              path_glob="post_snapshots.parquet"))
+    return silver_stream.streamed_silver_popular(spark, f"{root}/out")
