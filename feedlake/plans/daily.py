@@ -81,7 +81,11 @@ def seed_bronze(spark: SparkSession, root: str, bronze: DataFrame) -> None:
 
 
 def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date]) -> DataFrame:
-    """Rows per run date of bronze and the three silver tables (0 when none)."""
+    """Rows per run date of bronze and the three silver tables (0 when none).
+
+    The report is computed now, not lazily, so it stays valid when the
+    tables are rewritten afterwards.
+    """
     run_dates = list(run_dates)
     dates = spark.createDataFrame([(d,) for d in run_dates], "run_date date")
     parts = [
@@ -103,9 +107,12 @@ def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date]) ->
         counted = counted.unionByName(p)
     names = F.explode(F.array(*[F.lit(n) for n in ["bronze"] + [f"silver_{t}" for t in SILVER_TABLES]]))
     grid = dates.select("run_date", names.alias("table_name"))
-    return grid.join(counted, ["run_date", "table_name"], "left").select(
+    result = grid.join(counted, ["run_date", "table_name"], "left").select(
         "run_date", "table_name", F.coalesce("row_count", F.lit(0)).cast(T.LongType()).alias("row_count")
     )
+    # A few rows per date; materialised so later rewrites of the tables cannot
+    # invalidate the returned report.
+    return spark.createDataFrame(result.collect(), result.schema)
 
 
 def latest_run_date(pages: DataFrame) -> _dt.date:
