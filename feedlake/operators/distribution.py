@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.operators.rollups import MONTH
+from feedlake.sources.workspace import materialize
 
 _LONG_MIN = -(1 << 63)
 _DIGIT_BITS = 16
@@ -40,7 +41,7 @@ def select_ranks(
 
     Values are mapped to unsigned order by flipping the sign bit; each pass
     fixes one more 16-bit digit of the answer.  The per-pass state has one
-    row per (group, target) and is cached; the join with it is left to
+    row per (group, target) and is checkpointed; the join with it is left to
     adaptive execution, which broadcasts it only when its measured size is
     under the broadcast threshold and shuffles otherwise.
     """
@@ -67,8 +68,8 @@ def select_ranks(
             "_tid",
             (F.col("_t") - (F.col("_cum") - F.col("_c"))).alias("_t"),
             F.shiftleft("_prefix", _DIGIT_BITS).bitwiseOR(F.col("_d")).alias("_prefix"),
-        ).cache()
-        state.count()
+        )
+        state = materialize(state)
     return state.select(*keys, "_tid", F.col("_prefix").bitwiseXOR(F.lit(_LONG_MIN)).alias(value))
 
 
@@ -90,7 +91,7 @@ def score_percentiles_by_subreddit(popular: DataFrame) -> DataFrame:
     before any shuffle, then ranked with radix selection.
     """
     rows = popular.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull())
-    counts = rows.groupBy("subreddit", "score").agg(F.count(F.lit(1)).alias("_n")).cache()
+    counts = materialize(rows.groupBy("subreddit", "score").agg(F.count(F.lit(1)).alias("_n")))
     sizes = counts.groupBy("subreddit").agg(F.sum("_n").cast(T.LongType()).alias("n_scores"))
     targets = sizes.select(
         "subreddit",
@@ -179,7 +180,7 @@ def sample_posts_by_subreddit(popular: DataFrame, fraction: float = 0.01, seed:
     with radix selection, so a large community is never ranked in one task.
     """
     pairs = popular.where(F.col("subreddit").isNotNull()).select("subreddit", "post_id").distinct()
-    keyed = pairs.withColumn("_r", F.xxhash64(F.lit(seed), "subreddit", "post_id")).cache()
+    keyed = materialize(pairs.withColumn("_r", F.xxhash64(F.lit(seed), "subreddit", "post_id")))
     frac = F.lit(Decimal(repr(fraction))).cast(T.DecimalType(20, 18))
     sizes = keyed.groupBy("subreddit").agg(F.count(F.lit(1)).alias("_m"))
     targets = sizes.select("subreddit", F.lit(0).alias("_tid"),

@@ -4,8 +4,8 @@ The graph is bipartite: authors link to the communities they posted in.
 Both algorithms iterate over the distinct (author, community) edges and
 never materialise community pairs, so an author active in many communities
 costs one edge per community, not one per pair.  The per-community state is
-small (one row per community) and is cached each round and checkpointed
-every few rounds to keep plans short.
+small (one row per community) and is checkpointed each round, which keeps
+every round's plan short and the state in shared storage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.sources.workspace import checkpoint_dir
+from feedlake.sources.workspace import materialize
 
 DELETED = "[deleted]"
 
@@ -33,16 +33,6 @@ def _communities(popular: DataFrame) -> DataFrame:
     return popular.where(F.col("subreddit").isNotNull()).select("subreddit").distinct()
 
 
-def _truncate(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
-    """Checkpoint a round's small state (every ``every`` rounds) to cut its lineage."""
-    if round_no % every == 0:
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 def author_subreddit_components(popular: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label each community with the smallest community name in its component.
 
@@ -52,7 +42,7 @@ def author_subreddit_components(popular: DataFrame, max_rounds: int = 100) -> Da
     """
     edges = author_edges(popular).repartition("author").persist(StorageLevel.MEMORY_AND_DISK)
     labels = _communities(popular).select("subreddit", F.col("subreddit").alias("label"))
-    labels = _truncate(labels, 1)
+    labels = materialize(labels)
     n = labels.count()
     for i in range(1, max_rounds + 1):
         author_label = edges.join(_small(labels, n), "subreddit").groupBy("author").agg(F.min("label").alias("label"))
@@ -60,7 +50,7 @@ def author_subreddit_components(popular: DataFrame, max_rounds: int = 100) -> Da
         new = labels.join(offered, "subreddit", "left").select(
             "subreddit", F.least("label", F.coalesce("_offer", "label")).alias("label")
         )
-        new = _truncate(new, i + 1)
+        new = materialize(new)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "subreddit").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
@@ -83,7 +73,7 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 
 def subreddit_rank(
-    popular: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 300
+    popular: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 300
 ) -> DataFrame:
     """Damped random-walk (PageRank) scores of communities.
 
@@ -111,10 +101,10 @@ def subreddit_rank(
         F.coalesce("_W", F.lit(0)).cast(T.DoubleType()).alias("_W"),
         F.coalesce("_deg", F.lit(0)).cast(T.DoubleType()).alias("_deg"),
     )
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = materialize(nodes)
     n = nodes.count()
     edges = edges.repartition("author").persist(StorageLevel.MEMORY_AND_DISK)
-    rank = _truncate(nodes.select("subreddit", "_W", "_deg", F.lit(1.0 / n).alias("r")), 1)
+    rank = materialize(nodes.select("subreddit", "_W", "_deg", F.lit(1.0 / n).alias("r")))
     teleport = (1.0 - damping) / n
     dangling = rank.agg(F.sum(F.when(F.col("_W") == 0, F.col("r")).otherwise(0.0))).first()[0]
     for i in range(1, max_rounds + 1):
@@ -136,7 +126,7 @@ def subreddit_rank(
                 F.col("r").alias("_old"),
             )
         )
-        new = _truncate(new, i + 1)
+        new = materialize(new)
         delta, dangling = new.agg(
             F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r")),
             F.sum(F.when(F.col("_W") == 0, F.col("r")).otherwise(0.0)),

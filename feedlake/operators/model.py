@@ -1,17 +1,14 @@
 """A model of how likely a post observation is to carry any award.
 
-Features are the community, the format flags, text lengths and the
-engagement counters of the observation; counters that count awards
-themselves (``total_awards_received``, ``gilded``) are left out so the model
-cannot read the answer.  Observations are split into training and held-out
+Features are the community, the format flags, text lengths and the post's
+early counters: the engagement and award counters of its first observation,
+with the days since then.  Observations are split into training and held-out
 sets by a hash of the post id, so all observations of one post fall on the
 same side.  Training is Spark ML logistic regression, distributed over the
 rows; the community enters through feature hashing, so the feature width is
 fixed however many communities appear.
 """
 
-from __future__ import annotations
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -21,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMERIC_FEATURES = [
-    "log_score",
-    "log_comments",
-    "log_crossposts",
-    "upvote_ratio",
+    "log_early_score",
+    "log_early_comments",
+    "log_early_awards",
+    "log_early_gilded",
+    "early_upvote_ratio",
+    "days_since_first",
     "title_length",
     "selftext_length",
     "is_video",
@@ -33,33 +32,42 @@ NUMERIC_FEATURES = [
     "author_premium",
 ]
 
+_EARLY = ["score", "num_comments", "total_awards_received", "gilded", "upvote_ratio"]
+
+
+def _log1p(c: str):
+    return F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)).cast(T.DoubleType()))
+
 
 def award_examples(popular: DataFrame, awardings: DataFrame) -> DataFrame:
-    """One labelled example per distinct post observation (post, run date)."""
+    """One labelled example per distinct post observation (post, run date).
+
+    The label is 1.0 when the observation has award rows.  Early counters
+    come from the post's first observation (a group of the few days one post
+    stayed popular).
+    """
     awarded = awardings.select("post_id", "created_date").distinct().withColumn("_awarded", F.lit(1.0))
     obs = popular.groupBy("post_id", "created_date").agg(
         F.max("subreddit").alias("subreddit"),
-        F.max("score").alias("score"),
-        F.max("num_comments").alias("num_comments"),
-        F.max("num_crossposts").alias("num_crossposts"),
-        F.max("upvote_ratio").alias("upvote_ratio"),
         F.max(F.char_length("title")).alias("title_length"),
         F.max(F.char_length("selftext")).alias("selftext_length"),
         *[F.max(F.coalesce(F.col(c), F.lit(False)).cast(T.DoubleType())).alias(c)
           for c in ("is_video", "is_self", "is_original_content", "author_premium")],
     )
-
-    def log1p(c: str):
-        return F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)).cast(T.DoubleType()))
-
-    ex = obs.join(awarded, ["post_id", "created_date"], "left").select(
+    first = popular.groupBy("post_id").agg(
+        F.min("created_date").alias("_first"),
+        F.min_by(F.struct(*[F.col(c) for c in _EARLY]), "created_date").alias("_e"),
+    )
+    ex = obs.join(first, "post_id").join(awarded, ["post_id", "created_date"], "left").select(
         "post_id",
         "created_date",
         F.coalesce("subreddit", F.lit("")).alias("subreddit"),
-        log1p("score").alias("log_score"),
-        log1p("num_comments").alias("log_comments"),
-        log1p("num_crossposts").alias("log_crossposts"),
-        F.coalesce("upvote_ratio", F.lit(0.0)).alias("upvote_ratio"),
+        _log1p("_e.score").alias("log_early_score"),
+        _log1p("_e.num_comments").alias("log_early_comments"),
+        _log1p("_e.total_awards_received").alias("log_early_awards"),
+        _log1p("_e.gilded").alias("log_early_gilded"),
+        F.coalesce(F.col("_e.upvote_ratio"), F.lit(0.0)).alias("early_upvote_ratio"),
+        F.datediff("created_date", "_first").cast(T.DoubleType()).alias("days_since_first"),
         F.coalesce("title_length", F.lit(0)).cast(T.DoubleType()).alias("title_length"),
         F.coalesce("selftext_length", F.lit(0)).cast(T.DoubleType()).alias("selftext_length"),
         "is_video",

@@ -33,3 +33,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_root(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one job's tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/feedlake/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once as a table in the checkpoint folder and read it back.
+
+    Used for intermediate results that later passes read several times, and
+    for the state of iterative jobs: the result lives in shared storage
+    rather than executor memory, survives the loss of an executor, and the
+    re-read table starts a fresh plan.  (A plain ``checkpoint()`` would carry
+    the original plan's constraints forward, which grow with every round of
+    an iterative job.)
+    """
+    spark = df.sparkSession
+    location = scratch_root(spark, "stage")
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
