@@ -40,7 +40,9 @@ def select_ranks(
     v whose cumulative weight reaches ``_t``.
 
     Values are mapped to unsigned order by flipping the sign bit; each pass
-    fixes one more 16-bit digit of the answer.  The per-pass state has one
+    fixes one more 16-bit digit of the answer.  Leading digits shared by all
+    values (scores use far fewer than 64 bits) are fixed up front from the
+    global minimum and maximum, so they cost no pass.  The per-pass state has one
     row per (group, target) and is checkpointed; the join with it is left to
     adaptive execution, which broadcasts it only when its measured size is
     under the broadcast threshold and shuffles otherwise.
@@ -50,9 +52,21 @@ def select_ranks(
     vals = values.select(
         *keys, F.col(value).cast(T.LongType()).bitwiseXOR(F.lit(_LONG_MIN)).alias("_u"), w.alias("_w")
     )
+    # Digits shared by the smallest and largest value are shared by all
+    # values; the passes start at the first digit where they differ.
+    lo, hi = values.agg(F.min(value), F.max(value)).first()
+    shifts = [48, 32, 16, 0]
+    prefix = 0
+    if lo is not None:
+        ulo, uhi = (lo ^ _LONG_MIN) & ((1 << 64) - 1), (hi ^ _LONG_MIN) & ((1 << 64) - 1)
+        while len(shifts) > 1 and (ulo >> shifts[0]) == (uhi >> shifts[0]):
+            shifts.pop(0)
+        prefix = ulo >> (shifts[0] + _DIGIT_BITS)
+    if prefix >= 1 << 63:
+        prefix -= 1 << 64
     state = targets.select(*keys, "_tid", F.col("_t").cast(T.LongType()).alias("_t"),
-                           F.lit(0).cast(T.LongType()).alias("_prefix"))
-    for shift in (48, 32, 16, 0):
+                           F.lit(prefix).cast(T.LongType()).alias("_prefix"))
+    for shift in shifts:
         cand = vals.join(state, keys)
         if shift < 48:
             cand = cand.where(F.shiftrightunsigned("_u", shift + _DIGIT_BITS) == F.col("_prefix"))

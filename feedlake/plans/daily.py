@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,22 +63,38 @@ def derive_silver(spark: SparkSession, root: str, run_dates: Iterable[_dt.date],
     gold gilds, highest first, within each date."""
     run_dates = list(run_dates)
     bronze = lake.scan_snapshot(spark, root, [_dateid(d) for d in run_dates], fmt)
-    for table in SILVER_TABLES:
+
+    def write(table: str) -> None:
         rows = DERIVATIONS[table](bronze)
         sort = [F.col("gild_gold").desc()] if table == "gildings" else None
         lake.append_partitioned(rows, root, table, run_dates, replace=True, fmt=fmt, sort_within=sort)
 
+    # The three derivations read the same bronze days and write different
+    # tables: independent jobs, submitted together.
+    with ThreadPoolExecutor(max_workers=len(SILVER_TABLES)) as pool:
+        list(pool.map(write, SILVER_TABLES))
+
+
+def _by_day(df: DataFrame, day_col: str, key: str, files_per_day: int) -> DataFrame:
+    """Shuffle rows so each day is written by ``files_per_day`` tasks.
+
+    Without it every task writes a file for every day it holds; the salt on
+    ``key`` keeps a large day spread over several tasks.
+    """
+    return df.repartition(F.col(day_col), F.pmod(F.xxhash64(key), F.lit(files_per_day)))
+
 
-def seed_silver(spark: SparkSession, root: str, history: dict[str, DataFrame]) -> None:
+def seed_silver(spark: SparkSession, root: str, history: dict[str, DataFrame], files_per_day: int = 1) -> None:
     """Import existing silver history tables into a lake root (partitioned by date)."""
     for table, df in history.items():
-        df = df.select(*SILVER_SCHEMAS[table].names)
+        df = _by_day(df.select(*SILVER_SCHEMAS[table].names), "created_date", "post_id", files_per_day)
         df.write.mode("overwrite").partitionBy("created_date").parquet(lake.silver_path(root, table))
 
 
-def seed_bronze(spark: SparkSession, root: str, bronze: DataFrame) -> None:
+def seed_bronze(spark: SparkSession, root: str, bronze: DataFrame, files_per_day: int = 1) -> None:
     """Import existing bronze snapshots into a lake root (partitioned by run date)."""
-    bronze.select(*lake.BRONZE.names).write.mode("overwrite").partitionBy("dateid").parquet(lake.bronze_path(root))
+    df = _by_day(bronze.select(*lake.BRONZE.names), "dateid", "id", files_per_day)
+    df.write.mode("overwrite").partitionBy("dateid").parquet(lake.bronze_path(root))
 
 
 def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date]) -> DataFrame:
@@ -96,8 +113,7 @@ def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date]) ->
     ]
     for table in SILVER_TABLES:
         parts.append(
-            lake.scan_history(spark, root, table)
-            .where(F.col("created_date").isin(run_dates))
+            lake.scan_history(spark, root, table, dates=run_dates)
             .groupBy(F.col("created_date").alias("run_date"))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .withColumn("table_name", F.lit(f"silver_{table}"))
@@ -188,7 +204,7 @@ def replay_run_date(spark: SparkSession, root: str, dateid: str, times: int = 2,
     d = _dt.datetime.strptime(dateid, "%Y%m%d").date()
     for _ in range(times):
         derive_silver(spark, root, [d], fmt)
-    return lake.scan_history(spark, root, "popular", fmt).where(F.col("created_date") == F.lit(d))
+    return lake.scan_history(spark, root, "popular", fmt, dates=[d])
 
 
 def latest_dateid(bronze: DataFrame) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -32,13 +33,20 @@ def refresh_gold(
     ``silver`` maps ``popular``/``gildings``/``awardings`` to DataFrames; by
     default the lake's own silver tables are read whole.  Each rollup scans
     only the columns it needs, so reading a table twice costs two pruned
-    columnar scans rather than a cached copy of the whole history.
+    columnar scans rather than a cached copy of the whole history.  Row
+    counts come from the written Parquet footers.
     """
     silver = silver or {t: lake.scan_history(spark, root, t, fmt) for t in ("popular", "gildings", "awardings")}
-    counts = []
-    for name, (table, build) in GOLD_ROLLUPS.items():
+
+    def write(name: str) -> tuple[str, int]:
+        table, build = GOLD_ROLLUPS[name]
         lake.overwrite_rollup(build(silver[table]), root, name, fmt)
-        counts.append((name, lake.scan_rollup(spark, root, name, fmt).count()))
+        return name, lake.scan_rollup(spark, root, name, fmt).count()
+
+    # The six rollups are independent jobs; submitting them together lets
+    # the scheduler overlap their scans and shuffles.
+    with ThreadPoolExecutor(max_workers=len(GOLD_ROLLUPS)) as pool:
+        counts = list(pool.map(write, GOLD_ROLLUPS))
     schema = T.StructType([T.StructField("gold_table", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

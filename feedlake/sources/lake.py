@@ -198,14 +198,31 @@ def write_snapshot(bronze: DataFrame, root: str, dateids: Iterable[str], fmt: st
     replace_partitions(bronze.select(*BRONZE.names), bronze_path(root), "dateid", dateids, fmt)
 
 
+def _read_partitions(
+    spark: SparkSession, location: str, schema: T.StructType, part_col: str, values: Iterable[object] | None, fmt: str
+) -> DataFrame:
+    """Read a partitioned table, listing only the requested partitions' folders.
+
+    Path-based tables list every file of every partition before pruning; for
+    a few run dates out of a long history, naming their folders (with the
+    table root as ``basePath``) keeps the listing proportional to the days
+    read.
+    """
+    if not _exists(spark, location):
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(fmt).schema(schema)
+    if values is None:
+        return reader.load(location)
+    paths = [path(location, f"{part_col}={v}") for v in values]
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return reader.option("basePath", location).load(paths)
+
+
 def scan_snapshot(spark: SparkSession, root: str, dateids: Iterable[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Bronze rows, optionally of some run dates only (partition-pruned)."""
-    if not _exists(spark, bronze_path(root)):
-        return spark.createDataFrame([], BRONZE)
-    df = spark.read.format(fmt).schema(BRONZE).load(bronze_path(root))
-    if dateids is not None:
-        df = df.where(F.col("dateid").isin(list(dateids)))
-    return df.select(*BRONZE.names)
+    """Bronze rows, optionally of some run dates only."""
+    return _read_partitions(spark, bronze_path(root), BRONZE, "dateid", dateids, fmt).select(*BRONZE.names)
 
 
 def append_partitioned(
@@ -232,13 +249,12 @@ def append_partitioned(
     out.write.format(fmt).mode("append").partitionBy("created_date").save(location)
 
 
-def scan_history(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """A whole silver table, columns in published order."""
+def scan_history(
+    spark: SparkSession, root: str, table: str, fmt: str = "parquet", dates: Iterable[_dt.date] | None = None
+) -> DataFrame:
+    """A silver table, whole or of some run dates, columns in published order."""
     schema = SILVER_SCHEMAS[table]
-    location = silver_path(root, table)
-    if not _exists(spark, location):
-        return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(location).select(*schema.names)
+    return _read_partitions(spark, silver_path(root, table), schema, "created_date", dates, fmt).select(*schema.names)
 
 
 def overwrite_rollup(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> None:
