@@ -1,10 +1,10 @@
 """Distinct counts, quantiles, sketches, heavy hitters and sampling.
 
-Exact per-group order statistics use radix selection (``select_ranks``): four
-passes over 16-bit digits of the 64-bit value, each an aggregation into at
-most 65,536 buckets per group plus a running sum over those buckets.  No task
-ever holds a whole group, whatever its size, so a community with a third of
-all rows costs the same per task as a small one.
+Exact per-group order statistics use radix selection (``select_ranks``):
+passes over digits of at most 20 bits of the 64-bit value, each an
+aggregation into at most 2^20 buckets per group plus a running sum over
+those buckets.  No task ever holds a whole group, whatever its size, so a
+community with a third of all rows costs the same per task as a small one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from feedlake.operators.rollups import MONTH
 from feedlake.sources.workspace import materialize
 
 _LONG_MIN = -(1 << 63)
-_DIGIT_BITS = 16
-_DIGIT_MASK = (1 << _DIGIT_BITS) - 1
+# Widest digit resolved per pass: at most 2^20 buckets per group and pass.
+_DIGIT_BITS = 20
 
 
 def select_ranks(
@@ -39,38 +39,41 @@ def select_ranks(
     total weight.  Returns ``keys``, ``_tid`` and ``value``: the smallest value
     v whose cumulative weight reaches ``_t``.
 
-    Values are mapped to unsigned order by flipping the sign bit; each pass
-    fixes one more 16-bit digit of the answer.  Leading digits shared by all
-    values (scores use far fewer than 64 bits) are fixed up front from the
-    global minimum and maximum, so they cost no pass.  The per-pass state has one
-    row per (group, target) and is checkpointed; the join with it is left to
-    adaptive execution, which broadcasts it only when its measured size is
-    under the broadcast threshold and shuffles otherwise.
+    Values are mapped to unsigned order by flipping the sign bit.  Leading
+    bits shared by the global minimum and maximum are shared by every value
+    and fixed up front; the remaining bits are resolved from the top, one
+    digit of at most ``_DIGIT_BITS`` bits per pass: a histogram of that digit
+    per group, a running sum over its buckets, and the bucket holding the
+    target rank.  A pass thus orders at most 2^_DIGIT_BITS buckets per group,
+    however large the group.  Scores need one pass, 64-bit hashes four.  All
+    passes form one plan; each pass's state (one row per group and target)
+    feeds the next pass's join, which adaptive execution broadcasts only when
+    its measured size is under the broadcast threshold.  Callers should hand
+    in ``values`` already materialised, since every pass reads it.
     """
     keys = list(keys)
     w = F.col(weight).cast(T.LongType()) if weight else F.lit(1).cast(T.LongType())
     vals = values.select(
         *keys, F.col(value).cast(T.LongType()).bitwiseXOR(F.lit(_LONG_MIN)).alias("_u"), w.alias("_w")
     )
-    # Digits shared by the smallest and largest value are shared by all
-    # values; the passes start at the first digit where they differ.
     lo, hi = values.agg(F.min(value), F.max(value)).first()
-    shifts = [48, 32, 16, 0]
-    prefix = 0
-    if lo is not None:
-        ulo, uhi = (lo ^ _LONG_MIN) & ((1 << 64) - 1), (hi ^ _LONG_MIN) & ((1 << 64) - 1)
-        while len(shifts) > 1 and (ulo >> shifts[0]) == (uhi >> shifts[0]):
-            shifts.pop(0)
-        prefix = ulo >> (shifts[0] + _DIGIT_BITS)
+    mask64 = (1 << 64) - 1
+    ulo = ((lo if lo is not None else 0) ^ _LONG_MIN) & mask64
+    uhi = ((hi if hi is not None else 0) ^ _LONG_MIN) & mask64
+    free_bits = (ulo ^ uhi).bit_length()
+    prefix = ulo >> free_bits if free_bits < 64 else 0
     if prefix >= 1 << 63:
         prefix -= 1 << 64
     state = targets.select(*keys, "_tid", F.col("_t").cast(T.LongType()).alias("_t"),
                            F.lit(prefix).cast(T.LongType()).alias("_prefix"))
-    for shift in shifts:
+    remaining = free_bits
+    while remaining > 0:
+        width = min(_DIGIT_BITS, remaining)
+        shift = remaining - width
         cand = vals.join(state, keys)
-        if shift < 48:
-            cand = cand.where(F.shiftrightunsigned("_u", shift + _DIGIT_BITS) == F.col("_prefix"))
-        digit = F.shiftrightunsigned("_u", shift).bitwiseAND(F.lit(_DIGIT_MASK)).alias("_d")
+        if shift + width < 64:
+            cand = cand.where(F.shiftrightunsigned("_u", shift + width) == F.col("_prefix"))
+        digit = F.shiftrightunsigned("_u", shift).bitwiseAND(F.lit((1 << width) - 1)).alias("_d")
         hist = cand.groupBy(*keys, "_tid", "_t", "_prefix", digit).agg(F.sum("_w").alias("_c"))
         win = Window.partitionBy(*keys, "_tid").orderBy("_d").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
@@ -81,9 +84,9 @@ def select_ranks(
             *keys,
             "_tid",
             (F.col("_t") - (F.col("_cum") - F.col("_c"))).alias("_t"),
-            F.shiftleft("_prefix", _DIGIT_BITS).bitwiseOR(F.col("_d")).alias("_prefix"),
+            F.shiftleft("_prefix", width).bitwiseOR(F.col("_d")).alias("_prefix"),
         )
-        state = materialize(state)
+        remaining = shift
     return state.select(*keys, "_tid", F.col("_prefix").bitwiseXOR(F.lit(_LONG_MIN)).alias(value))
 
 

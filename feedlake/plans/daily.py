@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.columns import landing_key
-from feedlake.operators.listings import bronze_posts, landing_lines, quarantine_rows
+from feedlake.operators.listings import bronze_posts, landing_lines, quarantine_rows, valid_listings
 from feedlake.plans.gold import refresh_gold
 from feedlake.plans.silver import DERIVATIONS
 from feedlake.schemas import SILVER_SCHEMAS
@@ -57,6 +57,18 @@ def ingest_bronze(spark: SparkSession, root: str, run_dates: Iterable[_dt.date],
     lake.write_snapshot(bronze, root, [_dateid(d) for d in run_dates], fmt)
 
 
+def ingest_pages(
+    spark: SparkSession, root: str, pages: DataFrame, run_dates: Iterable[_dt.date], fmt: str = "parquet"
+) -> None:
+    """Unpack fetched pages straight into bronze snapshots of the given run
+    dates, quarantining the invalid ones (no landing copy in between)."""
+    run_dates = list(run_dates)
+    pages = pages.where(F.col("run_date").isin(run_dates))
+    lake.write_quarantine(quarantine_rows(pages), root, run_dates)
+    bronze = bronze_posts(valid_listings(pages))
+    lake.write_snapshot(bronze, root, [_dateid(d) for d in run_dates], fmt)
+
+
 def derive_silver(spark: SparkSession, root: str, run_dates: Iterable[_dt.date], fmt: str = "parquet") -> None:
     """Derive the three silver tables' rows of the given run dates from bronze,
     replacing those dates' partitions.  Gildings files keep rows ordered by

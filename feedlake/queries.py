@@ -275,12 +275,10 @@ def quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Land and unpack every fetched run date into bronze; return bronze."""
+    """Unpack every fetched run date into bronze, quarantining invalid bodies; return bronze."""
     pages = _t(spark, folder, "listing_pages")
     root = scratch_root(spark, "ingest_bronze")
-    dates = _run_dates(pages)
-    daily.land_listings(pages, root, dates)
-    daily.ingest_bronze(spark, root, dates)
+    daily.ingest_pages(spark, root, pages, _run_dates(pages))
     return lake.scan_snapshot(spark, root)
 
 
