@@ -154,3 +154,31 @@ def award_catalog_history(awardings: DataFrame) -> DataFrame:
             F.sum("count").cast(T.LongType()).alias("total_count"),
         )
     )
+
+
+def author_streaks(popular: DataFrame) -> DataFrame:
+    """Per author, the longest run of consecutive run dates with a popular post.
+
+    Gaps and islands: over each author's distinct dates (a window of at most
+    one row per calendar day), ``date - row_number`` is constant within a run
+    of consecutive days.  Ties between equally long runs go to the earliest.
+    """
+    days = popular.where(F.col("author").isNotNull()).select("author", "created_date").distinct()
+    rn = F.row_number().over(Window.partitionBy("author").orderBy("created_date"))
+    runs = (
+        days.withColumn("_island", F.date_sub("created_date", rn))
+        .groupBy("author", "_island")
+        .agg(
+            F.count(F.lit(1)).alias("_len"),
+            F.min("created_date").alias("_start"),
+            F.max("created_date").alias("_end"),
+        )
+    )
+    best = F.max(F.struct(F.col("_len"), (-F.unix_date("_start")).alias("_neg_start"), "_start", "_end"))
+    return runs.groupBy("author").agg(best.alias("_b"), F.sum("_len").cast(T.LongType()).alias("active_days")).select(
+        "author",
+        F.col("_b._len").cast(T.IntegerType()).alias("longest_streak"),
+        F.col("_b._start").alias("streak_start"),
+        F.col("_b._end").alias("streak_end"),
+        "active_days",
+    )

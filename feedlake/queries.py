@@ -405,3 +405,7 @@ def stream_silver_popular(spark: SparkSession, folder: str) -> DataFrame:
     _await(silver_stream.start_silver_popular(spark, folder, f"{root}/out", f"{root}/_checkpoint",
                                               path_glob="post_snapshots.parquet"))
     return silver_stream.streamed_silver_popular(spark, f"{root}/out")
+
+
+def author_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return history.author_streaks(_t(spark, folder, "post_history"))
