@@ -117,6 +117,11 @@ def replace_partitions(
             .save(location)
         )
         return
+    if len(values) == 1:
+        # One partition: a static INSERT OVERWRITE replaces it in one job,
+        # whether or not the batch has rows.
+        _insert_partition(spark, ordered, location, part_col, values[0], fmt, sort_within)
+        return
     ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {r[0] for r in ordered.select(part_col).distinct().collect()}
@@ -136,6 +141,30 @@ def replace_partitions(
         ordered.unpersist()
 
 
+def _insert_partition(
+    spark: SparkSession, df: DataFrame, location: str, part_col: str, value: object, fmt: str, sort_within: list | None
+) -> None:
+    """Replace one partition with ``df``'s rows of that partition."""
+    name = f"feedlake_{uuid.uuid4().hex}"
+    view = f"{name}_rows"
+    data_cols = [f for f in df.schema.fields if f.name != part_col]
+    part_field = next(f for f in df.schema.fields if f.name == part_col)
+    rows = df.where(F.col(part_col) == F.lit(value).cast(part_field.dataType)).drop(part_col)
+    if sort_within:
+        rows = rows.sortWithinPartitions(*sort_within)
+    rows.createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE TABLE {name} ({_ddl(T.StructType(data_cols + [part_field]))}) USING {fmt} "
+        f"PARTITIONED BY (`{part_col}`) LOCATION '{location}'"
+    )
+    try:
+        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{part_col}` = {_sql_literal(value)}) SELECT {cols} FROM {view}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(view)
+
+
 def _clear_partitions(
     spark: SparkSession, schema: T.StructType, location: str, part_col: str, values: list, fmt: str
 ) -> None:

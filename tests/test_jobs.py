@@ -56,3 +56,20 @@ def test_upsert_is_idempotent_and_matches_latest_rows(spark, sf0001, tmp_path):
     assert sorted(final, key=repr) == sorted(again, key=repr)
     want = post_latest_state(history.unionByName(source))
     assert not diff_rows(final, [tuple(r) for r in want.collect()])
+
+
+def test_gildings_files_are_ordered_by_gold(spark, sf0001, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    pages = spark.read.parquet(f"{sf0001}/listing_pages.parquet")
+    root = str(tmp_path / "lake")
+    daily.backfill_landing(spark, root, pages)
+    last = max(r[0] for r in pages.select("run_date").distinct().collect())
+    daily.daily_refresh(spark, root, pages, last)
+    files = glob.glob(f"{lake.silver_path(root, 'gildings')}/created_date=*/*.parquet")
+    assert files
+    for f in files:
+        gold = pq.read_table(f, columns=["gild_gold"]).column(0).to_pylist()
+        assert gold == sorted(gold, reverse=True), f
