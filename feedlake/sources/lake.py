@@ -9,10 +9,11 @@ Layout under ``root``::
     gold/{popular,gildings,awardings}/top_{authors,subreddits}/
 
 Writes replace whole partitions, so re-running a day never duplicates it.
-Partitions that receive rows are replaced by Spark's dynamic partition
-overwrite in one job; requested partitions that receive none are cleared with
-a static ``INSERT OVERWRITE ... PARTITION`` of no rows, so a day whose new
-batch is empty loses its old rows as well.  Parquet is the default format;
+A single partition is replaced by a static ``INSERT OVERWRITE ... PARTITION``.
+Several are replaced by Spark's dynamic partition overwrite in one job;
+requested partitions that received no rows (their files are unchanged) are
+then cleared with a static overwrite of no rows, so a day whose new batch is
+empty loses its old rows as well.  The batch is computed once, by the write.  Parquet is the default format;
 ``fmt="delta"`` uses ``replaceWhere`` instead and needs Delta on the
 classpath (not exercised by the tests).
 """
@@ -21,9 +22,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from urllib.parse import unquote
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,23 +123,40 @@ def replace_partitions(
         # whether or not the batch has rows.
         _insert_partition(spark, ordered, location, part_col, values[0], fmt, sort_within)
         return
-    ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = {r[0] for r in ordered.select(part_col).distinct().collect()}
-        to_write = ordered.sortWithinPartitions(part_col, *sort_within) if sort_within else ordered
-        if present:
-            (
-                to_write.write.format(fmt)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(part_col)
-                .save(location)
-            )
-        empty = [v for v in values if v not in present]
-        if empty:
-            _clear_partitions(spark, ordered.schema, location, part_col, empty, fmt)
-    finally:
-        ordered.unpersist()
+    wanted = {str(v): v for v in values}
+    before = _partition_files(spark, location, part_col, wanted)
+    to_write = ordered.sortWithinPartitions(part_col, *sort_within) if sort_within else ordered
+    (
+        to_write.write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col)
+        .save(location)
+    )
+    # Every write names its files uniquely, so a requested partition whose
+    # files are unchanged received no rows from this batch: clear it.
+    after = _partition_files(spark, location, part_col, wanted)
+    empty = [wanted[k] for k, files in before.items() if files and after.get(k) == files]
+    if empty:
+        _clear_partitions(spark, ordered.schema, location, part_col, empty, fmt)
+
+
+def _partition_files(spark: SparkSession, location: str, part_col: str, wanted: dict) -> dict[str, frozenset]:
+    """File names of the requested partitions of a table (one listing per partition)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    out = {}
+    prefix = f"{part_col}="
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            value = unquote(name[len(prefix):])
+            if value in wanted:
+                out[value] = frozenset(f.getPath().getName() for f in fs.listStatus(status.getPath()))
+    return out
 
 
 def _insert_partition(
