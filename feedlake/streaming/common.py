@@ -54,6 +54,24 @@ def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(location)
 
 
+def read_batches_of(
+    spark: SparkSession, location: str, schema: T.StructType, part_col: str, values: list, before_batch: int
+) -> DataFrame:
+    """Stored rows of earlier micro-batches in the given partitions only.
+
+    Lists just those partitions' folders, so the cost of looking back stays
+    proportional to the run dates a batch touches, not to the whole history
+    of batches.
+    """
+    full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
+    paths = [f"{location}/{part_col}={v}" for v in values]
+    paths = [p for p in paths if exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).option("basePath", location).parquet(*paths)
+    return df.where(F.col(BATCH_ID) < before_batch)
+
+
 def run(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.operators.listings import ingest_bronze_rows, quarantine_rows, valid_listings
 from feedlake.schemas import BRONZE, LISTING_PAGES
 from feedlake.sources import lake
-from feedlake.streaming.common import BATCH_ID, exists, file_stream, read_batches, run, write_batch
+from feedlake.streaming.common import BATCH_ID, file_stream, read_batches, read_batches_of, run, write_batch
 
 QUARANTINE = T.StructType(
     [
@@ -126,18 +126,20 @@ def start_unique_post_observations(
 
     The stored output is the de-duplication state: a micro-batch keeps its
     own first arrivals and drops keys already stored by earlier batches
-    (an anti-join limited to the batch's run dates, so it reads only their
-    partitions).  Pages arrive in fetch id order, so a stored key always
+    (an anti-join against only the partitions of the batch's run dates).  Pages arrive in fetch id order, so a stored key always
     holds the smaller fetch id.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_per_key(_candidates(batch))
-        if exists(spark, out):
-            seen = read_batches(spark, out, UNIQUE_OBSERVATIONS).where(F.col(BATCH_ID) < batch_id)
-            seen = seen.join(firsts.select("run_date").distinct(), "run_date", "left_semi")
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            firsts = _first_per_key(_candidates(batch))
+            dates = [r[0] for r in batch.select("run_date").distinct().collect()]
+            seen = read_batches_of(spark, out, UNIQUE_OBSERVATIONS, "run_date", dates, batch_id)
             firsts = firsts.join(seen.select("run_date", "post_id"), ["run_date", "post_id"], "left_anti")
-        write_batch(firsts, out, batch_id, ["run_date"])
+            write_batch(firsts, out, batch_id, ["run_date"])
+        finally:
+            batch.unpersist()
 
     stream = file_stream(spark, source, LISTING_PAGES, path_glob, max_files_per_trigger)
     return run(stream, handle, checkpoint, available_now)
