@@ -9,6 +9,7 @@ community with a third of all rows costs the same per task as a small one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -167,17 +168,19 @@ def approx_distinct_authors(popular: DataFrame, lg_config_k: int = 14) -> DataFr
     )
 
 
-def heavy_hitter_authors(
-    popular: DataFrame, share: float = 0.01, items_tracked: int = 10000, candidates: int = 200
-) -> DataFrame:
+def heavy_hitter_authors(popular: DataFrame, share: float = 0.01, items_tracked: int = 10000) -> DataFrame:
     """Authors holding at least ``share`` of all post observations, estimated.
 
     A frequent-items sketch (``approx_top_k``) is built with partial
     aggregation, so memory is bounded by ``items_tracked`` however many
-    authors exist.  Its count error stays below 3.5/items_tracked of all rows.
-    Reported authors are those whose estimate reaches three quarters of the
-    threshold: all true heavy hitters pass, and nobody under half of it does.
+    authors exist; its count error stays below 3.5/items_tracked of all
+    rows.  Reported authors are those whose estimate reaches three quarters
+    of the threshold: every true heavy hitter passes, and nobody under half
+    of it does.  The sketch is asked for its 2/share most frequent items:
+    fewer than that many authors can even hold half the threshold, so no
+    qualifying author is cut off.
     """
+    candidates = math.ceil(2 / share)
     rows = popular.where(F.col("author").isNotNull())
     sk = rows.agg(
         F.count(F.lit(1)).alias("_n"),
