@@ -33,18 +33,19 @@ def _communities(popular: DataFrame) -> DataFrame:
     return popular.where(F.col("subreddit").isNotNull()).select("subreddit").distinct()
 
 
-def author_subreddit_components(popular: DataFrame, max_rounds: int = 100) -> DataFrame:
+def author_subreddit_components(popular: DataFrame) -> DataFrame:
     """Label each community with the smallest community name in its component.
 
     Min-label propagation: authors take the smallest label of their
     communities, communities the smallest label of their authors, until no
-    label changes.  Rounds grow with the component diameter, not the data.
+    label changes.  Labels only ever decrease, so this always ends; rounds
+    grow with the component diameter, not the data.
     """
     edges = author_edges(popular).repartition("author").persist(StorageLevel.MEMORY_AND_DISK)
     labels = _communities(popular).select("subreddit", F.col("subreddit").alias("label"))
     labels = materialize(labels)
     n = labels.count()
-    for i in range(1, max_rounds + 1):
+    while True:
         author_label = edges.join(_small(labels, n), "subreddit").groupBy("author").agg(F.min("label").alias("label"))
         offered = edges.join(author_label, "author").groupBy("subreddit").agg(F.min("label").alias("_offer"))
         new = labels.join(offered, "subreddit", "left").select(
@@ -72,9 +73,7 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_NODES else df
 
 
-def subreddit_rank(
-    popular: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 300
-) -> DataFrame:
+def subreddit_rank(popular: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Damped random-walk (PageRank) scores of communities.
 
     The weight of a -> b is the number of named authors shared by a and b.
@@ -86,7 +85,8 @@ def subreddit_rank(
     broadcast when its row count is under ``BROADCAST_NODES``, so the only
     shuffle of a round is the partial-aggregated sum per community.  Stops
     when no score changes by more than ``tolerance`` relative to itself,
-    which bounds the remaining error by about 6 x ``tolerance``.
+    which bounds the remaining error by about 6 x ``tolerance``; the damped
+    walk contracts every round, so this always ends.
     """
     edges = author_edges(popular)
     author_deg = edges.groupBy("author").agg(F.count(F.lit(1)).alias("_k"))
@@ -103,11 +103,13 @@ def subreddit_rank(
     )
     nodes = materialize(nodes)
     n = nodes.count()
+    if n == 0:
+        return nodes.select("subreddit", F.lit(None).cast(T.DoubleType()).alias("rank_score"))
     edges = edges.repartition("author").persist(StorageLevel.MEMORY_AND_DISK)
     rank = materialize(nodes.select("subreddit", "_W", "_deg", F.lit(1.0 / n).alias("r")))
     teleport = (1.0 - damping) / n
     dangling = rank.agg(F.sum(F.when(F.col("_W") == 0, F.col("r")).otherwise(0.0))).first()[0]
-    for i in range(1, max_rounds + 1):
+    while True:
         q = rank.select("subreddit", F.when(F.col("_W") > 0, F.col("r") / F.col("_W")).otherwise(0.0).alias("_q"))
         s = edges.join(_small(q, n), "subreddit").groupBy("author").agg(F.sum("_q").alias("_s"))
         inflow = edges.join(s, "author").groupBy("subreddit").agg(F.sum("_s").alias("_in"))
@@ -132,7 +134,7 @@ def subreddit_rank(
             F.sum(F.when(F.col("_W") == 0, F.col("r")).otherwise(0.0)),
         ).first()
         rank = new.drop("_old")
-        if delta is not None and delta < tolerance:
+        if delta is None or delta < tolerance:
             break
     edges.unpersist()
     return rank.select("subreddit", F.col("r").alias("rank_score"))
