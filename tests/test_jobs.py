@@ -73,3 +73,12 @@ def test_gildings_files_are_ordered_by_gold(spark, sf0001, tmp_path):
     for f in files:
         gold = pq.read_table(f, columns=["gild_gold"]).column(0).to_pylist()
         assert gold == sorted(gold, reverse=True), f
+
+
+def test_day_by_day_equals_one_multi_day_run(spark, sf0001, tmp_path):
+    pages = spark.read.parquet(f"{sf0001}/listing_pages.parquet")
+    daily_root, bulk_root = str(tmp_path / "daily"), str(tmp_path / "bulk")
+    one_by_one = daily.backfill_landing(spark, daily_root, pages, days_per_batch=1)
+    all_at_once = daily.backfill_landing(spark, bulk_root, pages, days_per_batch=1000)
+    assert sorted(map(tuple, one_by_one.collect())) == sorted(map(tuple, all_at_once.collect()))
+    assert _tables(spark, daily_root) == _tables(spark, bulk_root)
