@@ -113,3 +113,27 @@ def top_risers_by_day(popular: DataFrame, k: int = 10) -> DataFrame:
     gains = with_prev.withColumn("gain", (F.col("score") - F.col("_prev_score")).cast(T.LongType()))
     ranked = top_per_group(gains, ["created_date"], [F.col("gain").desc(), F.col("post_id").asc()], k)
     return ranked.select("created_date", "rank", "post_id", "previous_date", "gain")
+
+
+def daily_top_awarded_posts(awardings: DataFrame, k: int = 10) -> DataFrame:
+    """For every run date, the k posts that drew the most coins in awards.
+
+    Per post observation: ``award_kinds`` is the number of distinct award ids,
+    ``award_count`` the sum of counts and ``coins`` the sum of price times
+    count (rows lacking either add nothing).  Ranked by coins, then award
+    count, then post id; ties in all three are impossible since post ids
+    differ.  Posts whose rows carry no coins at all rank with 0.
+    """
+    zero = F.lit(0).cast(T.LongType())
+    per_post = awardings.groupBy("created_date", "post_id").agg(
+        F.countDistinct("id").cast(T.LongType()).alias("award_kinds"),
+        F.coalesce(F.sum("count"), zero).cast(T.LongType()).alias("award_count"),
+        F.coalesce(F.sum(F.col("coin_price") * F.col("count")), zero).cast(T.LongType()).alias("coins"),
+    )
+    ranked = top_per_group(
+        per_post,
+        ["created_date"],
+        [F.col("coins").desc(), F.col("award_count").desc(), F.col("post_id").asc()],
+        k,
+    )
+    return ranked.select("created_date", "rank", "post_id", "award_kinds", "award_count", "coins")

@@ -409,3 +409,7 @@ def stream_silver_popular(spark: SparkSession, folder: str) -> DataFrame:
 
 def author_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return history.author_streaks(_t(spark, folder, "post_history"))
+
+
+def daily_top_awarded_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.daily_top_awarded_posts(_t(spark, folder, "award_history"))
