@@ -148,3 +148,25 @@ def test_award_model_beats_chance_on_held_out_posts(spark, sf001):
     wins = sum(np.searchsorted(negs, p, "left") + (np.searchsorted(negs, p, "right") - np.searchsorted(negs, p, "left")) / 2 for p in pos)
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.6
+
+
+def test_radix_selection_matches_sorting(spark):
+    rng = np.random.default_rng(7)
+    groups = {
+        "wide": rng.integers(-(2**63), 2**63 - 1, size=400, dtype=np.int64),
+        "narrow": rng.integers(-5, 5, size=300),
+        "one": np.array([42] * 7),
+    }
+    rows, targets = [], []
+    for g, vals in groups.items():
+        weights = rng.integers(1, 4, size=len(vals))
+        rows += [(g, int(v), int(w)) for v, w in zip(vals, weights)]
+        total = int(weights.sum())
+        for tid, t in enumerate(sorted({1, total, max(1, total // 3), max(1, (total * 9) // 10)})):
+            targets.append((g, tid, t))
+    values = spark.createDataFrame(rows, "g string, v bigint, w bigint")
+    tdf = spark.createDataFrame(targets, "g string, _tid int, _t bigint")
+    got = {(r["g"], r["_tid"]): r["v"] for r in distribution.select_ranks(values, tdf, ["g"], "v", weight="w").collect()}
+    for g, tid, t in targets:
+        expanded = sorted(v for gg, v, w in rows if gg == g for _ in range(w))
+        assert got[(g, tid)] == expanded[t - 1], (g, t)
