@@ -178,7 +178,7 @@ def _done_path(root: str) -> str:
 
 def completed_run_dates(spark: SparkSession, root: str) -> set[_dt.date]:
     """Run dates a backfill has finished, from its progress records."""
-    if not lake._exists(spark, _done_path(root)):
+    if not lake.exists(spark, _done_path(root)):
         return set()
     return {r[0] for r in spark.read.schema("run_date date").parquet(_done_path(root)).collect()}
 

@@ -29,7 +29,7 @@ def _log_path(root: str) -> str:
 
 
 def _merge_log(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    if not lake._exists(spark, _log_path(root)):
+    if not lake.exists(spark, _log_path(root)):
         return []
     return [(r[0], r[1]) for r in spark.read.schema(_LOG_SCHEMA).parquet(_log_path(root)).collect()]
 

@@ -86,7 +86,8 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists at ``location`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(location)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -218,7 +219,7 @@ def write_landing(lines: DataFrame, root: str, object_keys: Iterable[str]) -> No
 
 def scan_landing(spark: SparkSession, root: str, object_keys: Iterable[str] | None = None) -> DataFrame:
     """Landed JSON lines with their ``object_key`` and ``run_date``."""
-    df = spark.read.schema(LANDING_SCHEMA).text(landing_path(root)) if _exists(spark, landing_path(root)) else (
+    df = spark.read.schema(LANDING_SCHEMA).text(landing_path(root)) if exists(spark, landing_path(root)) else (
         spark.createDataFrame([], LANDING_SCHEMA)
     )
     if object_keys is not None:
@@ -235,7 +236,7 @@ def write_quarantine(rows: DataFrame, root: str, run_dates: Iterable[_dt.date])
 
 
 def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    if not _exists(spark, quarantine_path(root)):
+    if not exists(spark, quarantine_path(root)):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path(root))
 
@@ -255,13 +256,13 @@ def _read_partitions(
     table root as ``basePath``) keeps the listing proportional to the days
     read.
     """
-    if not _exists(spark, location):
+    if not exists(spark, location):
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt).schema(schema)
     if values is None:
         return reader.load(location)
     paths = [path(location, f"{part_col}={v}") for v in values]
-    paths = [p for p in paths if _exists(spark, p)]
+    paths = [p for p in paths if exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
     return reader.option("basePath", location).load(paths)

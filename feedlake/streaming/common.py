@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake.sources.lake import exists
+
 BATCH_ID = "batch_id"
 
 
@@ -40,12 +42,6 @@ def write_batch(df: DataFrame, location: str, batch_id: int, partition_cols: lis
     )
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(location)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_batches(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """All stored micro-batch rows of a streaming output (with ``batch_id``)."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())])
