@@ -1,9 +1,9 @@
 """Command line for the lake jobs, meant for ``spark-submit``.
 
-    spark-submit -m feedlake daily-refresh --tables T --lake L [--date YYYY-MM-DD]
-    spark-submit -m feedlake backfill --tables T --lake L
-    spark-submit -m feedlake refresh-gold --lake L
-    spark-submit -m feedlake query NAME --tables T --out PATH
+    spark-submit --py-files feedlake.zip feedlake/__main__.py daily-refresh --tables T --lake L [--date D]
+    spark-submit --py-files feedlake.zip feedlake/__main__.py backfill --tables T --lake L
+    spark-submit --py-files feedlake.zip feedlake/__main__.py refresh-gold --lake L
+    python -m feedlake query NAME --tables T --out PATH      (local session)
 
 ``--tables`` is the folder of the five Parquet tables; ``--lake`` the lake
 root.  The session comes from the submitting environment (master, memory,
