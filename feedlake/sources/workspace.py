@@ -10,24 +10,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one when unset locally."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lake jobs")
-    d = tempfile.mkdtemp(prefix="feedlake-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedlake-checkpoint-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
@@ -35,7 +32,12 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/feedlake/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def _write_and_read(df: DataFrame, location: str) -> DataFrame:
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a table in the checkpoint folder and read it back.
 
     Used for intermediate results that later passes read several times, and
@@ -45,7 +47,19 @@ def materialize(df):
     the original plan's constraints forward, which grow with every round of
     an iterative job.)
     """
-    spark = df.sparkSession
-    location = scratch_root(spark, "stage")
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return _write_and_read(df, scratch_root(df.sparkSession, "stage"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``materialize`` whose tables are deleted when the block ends.
+
+    What the block returns to its caller must not read those tables any more:
+    pass it through the plain ``materialize`` first.
+    """
+    root = scratch_root(spark, "staging")
+    try:
+        yield lambda df: _write_and_read(df, f"{root}/{uuid.uuid4().hex}")
+    finally:
+        location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
