@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,9 +121,13 @@ def _full_sets(width: int, ranks, wanted) -> Callable[[Iterator[pa.RecordBatch]]
 
 
 def _reachable(a: str, b: str, percent: int):
-    """Whether two entries of one list can belong to sets similar enough, by size and position."""
+    """Whether two entries of one list can belong to sets similar enough, by size and position.
+
+    Taken as the first shingle the sets share, what follows it bounds how many
+    more they can share.  Linked sets pass at least where that is so.
+    """
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{y}") for y in ("size", "position") for x in (a, b))
-    most = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
+    most = F.least(size_a - at_a, size_b - at_b)
     return (
         (100 * size_a >= percent * size_b)
         & (100 * size_b >= percent * size_a)
@@ -130,8 +135,16 @@ def _reachable(a: str, b: str, percent: int):
     )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compared(
+    pairs: DataFrame, texts: DataFrame, width: int, percent: int, ranks: Broadcast, stage: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """(a, b, distance, linked) of each pair of set keys, from the whole sets."""
+    pairs = stage(pairs.distinct())
+    wanted = hash_filter(pairs.select("a").union(pairs.select("b")))
+    sets = stage(
+        texts.mapInArrow(_full_sets(width, ranks, wanted), "key long, tokens array<long>")
+        .groupBy("key").agg(F.first("tokens").alias("tokens"))
+    )
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("of_a")), "a").join(
         sets.select(F.col("key").alias("b"), F.col("tokens").alias("of_b")), "b"
     )
@@ -139,9 +152,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes")
     )
     union = F.col("sizes") - F.col("shared")
-    return shared.select(
+    return stage(shared.select(
         "a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= percent * union).alias("linked")
-    )
+    ))
 
 
 def similar_groups(
@@ -175,19 +188,14 @@ def similar_groups(
             .drop("several")
         )
         index = stage(entries.where(common).union(rare).dropDuplicates(["token", "key"]))
-
-        wanted = hash_filter(index.select("key"))
-        sets = stage(
-            rows.select("text").mapInArrow(_full_sets(width, ranks, wanted), "key long, tokens array<long>")
-            .groupBy("key").agg(F.first("tokens").alias("tokens"))
-        )
+        texts = rows.select("text")
         central = index.groupBy("token").agg(F.min(F.struct("position", "key", "size")).alias("c"))
-        first = stage(_compared(
+        first = _compared(
             index.alias("e").join(central, "token")
             .where((F.col("e.key") != F.col("c.key")) & _reachable("e", "c", percent))
-            .select(F.col("e.key").alias("a"), F.col("c.key").alias("b")).distinct(),
-            sets, percent,
-        ))
+            .select(F.col("e.key").alias("a"), F.col("c.key").alias("b")),
+            texts, width, percent, ranks, stage,
+        )
         links = first.where("linked").select("a", "b")
         roots = connected_components(links, stage)
 
@@ -207,9 +215,9 @@ def similar_groups(
             open_lists.alias("x").join(open_lists.alias("y"), F.col("x.token") == F.col("y.token"))
             .where((F.col("x.root") < F.col("y.root")) & _reachable("x", "y", percent))
             .where(apart <= 1 - percent / 100 + 1e-9)
-            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         )
-        more = stage(_compared(rest, sets, percent).where("linked").select("a", "b"))
+        more = _compared(rest, texts, width, percent, ranks, stage).where("linked").select("a", "b")
         if not more.isEmpty():
             roots = connected_components(links.union(more), stage)
         grouped = documents.select("id", "key", "size").join(roots.withColumnRenamed("node", "key"), "key", "left").select(
