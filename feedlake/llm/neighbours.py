@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedlake.sources.workspace import materialize, staging
 
-LEAF = 160
+LEAF = 1000
 PARTITION_ROWS = 20_000
 SETTLED = 0.02
 
@@ -36,7 +36,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _closest(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indices and distances of each row's ``k`` nearest other rows."""
     square = np.square(vectors).sum(axis=1)
-    distance = np.maximum(0, square[:, None] + square[None] - 2 * vectors @ vectors.T)
+    distance = np.maximum(0, square[:, None] + square[None] - 2 * (vectors @ vectors.T))
     np.fill_diagonal(distance, np.inf)
     k = min(k, len(vectors) - 1)
     near = np.argpartition(distance, k - 1, axis=1)[:, :k] if k else np.empty((len(vectors), 0), int)
@@ -47,8 +47,34 @@ def _edges(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(distance)], ["node", "other", "distance"])
 
 
-def _leaves(k: int, seed: int) -> Callable[[Batches], Batches]:
-    """Split a partition by random directions down to leaves and link each leaf's nearest rows."""
+def _leaf_links(vectors: np.ndarray, k: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Split rows by random directions down to leaves; each row's nearest in its leaf (-1: none)."""
+    near = np.full((len(vectors), k), -1)
+    distance = np.full((len(vectors), k), np.inf)
+    waiting = [np.arange(len(vectors))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) > LEAF:
+            a, b = vectors[rng.choice(rows, 2, replace=False)]
+            order = np.argsort(vectors[rows] @ (a - b), kind="stable")
+            waiting += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
+        elif len(rows) > 1:
+            found, far = _closest(vectors[rows], k)
+            near[rows, :found.shape[1]], distance[rows, :found.shape[1]] = rows[found], far
+    return near, distance
+
+
+def _merged(near: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` nearest different entries of each row."""
+    order = np.argsort(near, axis=1, kind="stable")
+    near, distance = np.take_along_axis(near, order, 1), np.take_along_axis(distance, order, 1)
+    distance[:, 1:][near[:, 1:] == near[:, :-1]] = np.inf
+    best = np.argpartition(distance, k - 1, axis=1)[:, :k]
+    return np.take_along_axis(near, best, 1), np.take_along_axis(distance, best, 1)
+
+
+def _leaves(k: int, seed: int, splits: int) -> Callable[[Batches], Batches]:
+    """Link the rows of a partition with their nearest in ``splits`` different sets of leaves."""
 
     def run(batches: Batches) -> Batches:
         parts = [(np.asarray(b.column(0)), _matrix(b.column(1)).astype(np.float32)) for b in batches if b.num_rows]
@@ -56,16 +82,12 @@ def _leaves(k: int, seed: int) -> Callable[[Batches], Batches]:
             return
         nodes, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
         rng = np.random.default_rng(seed)
-        waiting = [np.arange(len(nodes))]
-        while waiting:
-            rows = waiting.pop()
-            if len(rows) > LEAF:
-                a, b = vectors[rng.choice(rows, 2, replace=False)]
-                order = np.argsort(vectors[rows] @ (a - b), kind="stable")
-                waiting += [rows[order[:len(rows) // 2]], rows[order[len(rows) // 2:]]]
-            elif len(rows) > 1:
-                near, distance = _closest(vectors[rows], k)
-                yield _edges(np.repeat(nodes[rows], near.shape[1]), nodes[rows][near].ravel(), distance.ravel().astype(float))
+        near, distance = _leaf_links(vectors, k, rng)
+        for _ in range(splits - 1 if len(nodes) > LEAF else 0):
+            more, far = _leaf_links(vectors, k, rng)
+            near, distance = _merged(np.hstack((near, more)), np.hstack((distance, far)), k)
+        real = np.isfinite(distance)
+        yield _edges(np.repeat(nodes, real.sum(axis=1)), nodes[near[real]], distance[real].astype(float))
 
     return run
 
@@ -108,7 +130,7 @@ def _nearest(edges: DataFrame, k: int, by: str = "node") -> DataFrame:
     return edges.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 4) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 3, splits: int = 6) -> DataFrame:
     """(node, other, distance): about the ``k`` nearest nodes of every (node, vector)."""
     count = nodes.count()
     size = len((nodes.select("vector").first() or [[]])[0])
@@ -119,7 +141,7 @@ def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 4)
             F.zip_with("vector", F.array(*map(F.lit, direction)), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
         )
         parts = nodes.select("node", "vector").repartitionByRange(1 + count // PARTITION_ROWS, along)
-        links = parts.mapInArrow(_leaves(k, tree), _EDGE)
+        links = parts.mapInArrow(_leaves(k, tree, splits), _EDGE)
         found = links if found is None else found.union(links)
     best = found.groupBy("node", "other").agg(F.min("distance").alias("distance"))
     graph = stage(_nearest(best, k).withColumn("fresh", F.lit(True)))
