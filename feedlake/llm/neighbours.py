@@ -23,7 +23,7 @@ from feedlake.sources.workspace import materialize, staging
 
 LEAF = 1000
 PARTITION_ROWS = 20_000
-SETTLED = 0.02
+SETTLED = 0.05
 
 Batches = Iterator[pa.RecordBatch]
 Stage = Callable[[DataFrame], DataFrame]
@@ -130,7 +130,7 @@ def _nearest(edges: DataFrame, k: int, by: str = "node") -> DataFrame:
     return edges.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
 
-def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 3, splits: int = 6) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 2, splits: int = 9) -> DataFrame:
     """(node, other, distance): about the ``k`` nearest nodes of every (node, vector)."""
     count = nodes.count()
     size = len((nodes.select("vector").first() or [[]])[0])
@@ -171,7 +171,7 @@ def _measured(batches: Batches) -> Batches:
 
 def search_graph(
     nodes: DataFrame, graph: DataFrame, queries: DataFrame, stage: Stage,
-    beam: int = 160, opened: int = 40, reverse: int = 24,
+    beam: int = 160, opened: int = 80, reverse: int = 24,
 ) -> DataFrame:
     """(node, other, distance): the ``beam`` nearest nodes that a greedy walk finds from each query node.
 

@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.bits import hash_filter, maybe_in
@@ -32,7 +32,9 @@ from feedlake.llm.words import Texts, chunks, mix, span_hash, windows, words
 from feedlake.sources.workspace import materialize, staging
 
 BUCKET_BITS = 20
-RANK_SHIFT = np.uint64(58)
+BINS, FULL = 256, 65535
+_RANK_BITS = 6
+RANK_SHIFT = np.uint64(64 - _RANK_BITS)
 
 
 def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +88,12 @@ def _token_sets(texts: Texts, width: int, ranks: np.ndarray) -> tuple[np.ndarray
     return row, tokens, size, mix(total[end] - total[end - size] + size.astype(np.uint64))
 
 
+def _bin_counts(row: np.ndarray, tokens: np.ndarray, rows: int) -> pa.Array:
+    """How many of each set's shingles fall into each of ``BINS`` bins, as two-byte counts."""
+    counts = np.bincount(row * BINS + (tokens % np.uint64(BINS)).astype(np.int64), minlength=rows * BINS)
+    return pa.array([x.tobytes() for x in np.minimum(counts, FULL).astype(np.uint16).reshape(rows, BINS)], pa.binary())
+
+
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
@@ -94,19 +102,40 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def _prefixes(width: int, percent: int, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column(1)):
+            for texts in chunks(batch.column(1), rows=4096):
                 row, tokens, size, key = _token_sets(texts, width, ranks.value)
                 position = np.arange(len(row)) - (np.cumsum(size) - size)[row]
                 length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(size)), pa.array(key.view(np.int64), mask=size == 0),
-                     pa.array(size), _lists(tokens[position < length[row]], length)],
-                    ["id", "key", "size", "prefix"],
+                     pa.array(size), _lists(tokens[position < length[row]], length), _bin_counts(row, tokens, len(size))],
+                    ["id", "key", "size", "prefix", "bins"],
                 )
 
     return index
 
 
+def _entries(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One index entry for each prefix shingle that may occur in another document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(2)
+            lengths = np.asarray(lists.value_lengths())
+            token = np.asarray(lists.flatten())
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            position = np.arange(len(token)) - (np.cumsum(lengths) - lengths)[row]
+            take = maybe_in(shared.value, token << _RANK_BITS)
+            row = pa.array(row[take])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(token[take]), batch.column(0).take(row), batch.column(1).take(row).cast(pa.int32()),
+                 pa.array(position[take].astype(np.int32))],
+                ["token", "key", "size", "position"],
+            )
+
+    return run
+
+
 def _full_sets(width: int, ranks, wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,11 +164,26 @@ def _reachable(a: str, b: str, percent: int):
     )
 
 
+def _plausible(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Drop pairs whose bin counts show that they share too little: sets share at most the smaller count of each bin."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BINS) for c in (2, 3))
+            most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+            sizes = a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
+            keep = ((100 + percent) * most >= percent * sizes) | (a == FULL).any(axis=1) | (b == FULL).any(axis=1)
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    return run
+
+
 def _compared(
-    pairs: DataFrame, texts: DataFrame, width: int, percent: int, ranks: Broadcast, stage: Callable[[DataFrame], DataFrame]
+    pairs: DataFrame, bins: DataFrame, texts: DataFrame, width: int, percent: int, ranks: Broadcast, stage: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """(a, b, distance, linked) of each pair of set keys, from the whole sets."""
-    pairs = stage(pairs.distinct())
+    counted = pairs.distinct().join(bins.toDF("a", "bins_a"), "a").join(bins.toDF("b", "bins_b"), "b")
+    pairs = stage(counted.select("a", "b", "bins_a", "bins_b").mapInArrow(_plausible(percent), "a long, b long"))
     wanted = hash_filter(pairs.select("a").union(pairs.select("b")))
     sets = stage(
         texts.mapInArrow(_full_sets(width, ranks, wanted), "key long, tokens array<long>")
@@ -176,25 +220,24 @@ def similar_groups(
     id_type = rows.schema["id"].dataType.simpleString()
     with staging(spark) as stage:
         documents = stage(
-            rows.mapInArrow(_prefixes(width, percent, ranks), f"id {id_type}, key long, size long, prefix array<long>")
+            rows.mapInArrow(_prefixes(width, percent, ranks), f"id {id_type}, key long, size long, prefix array<long>, bins binary")
         )
-        entries = documents.select("key", "size", F.posexplode("prefix").alias("position", "token"))
-        common = F.shiftrightunsigned("token", int(RANK_SHIFT)) > 0
-        same = Window.partitionBy("token")
-        rare = (
-            entries.where(~common)
-            .withColumn("several", F.min("key").over(same) < F.max("key").over(same))
-            .where("several")
-            .drop("several")
+        tokens = documents.select(F.explode("prefix").alias("token"))
+        repeated = tokens.groupBy("token").count().where("count > 1")
+        shared = hash_filter(repeated.select(F.shiftleft("token", _RANK_BITS)))
+        index = stage(
+            documents.select("key", "size", "prefix")
+            .mapInArrow(_entries(shared), "token long, key long, size int, position int").dropDuplicates(["token", "key"])
         )
-        index = stage(entries.where(common).union(rare).dropDuplicates(["token", "key"]))
         texts = rows.select("text")
+        bins = documents.where("key is not null").groupBy("key").agg(F.first("bins").alias("bins"))
+        bins = stage(bins.join(index.select("key").distinct(), "key", "left_semi"))
         central = index.groupBy("token").agg(F.min(F.struct("position", "key", "size")).alias("c"))
         first = _compared(
             index.alias("e").join(central, "token")
             .where((F.col("e.key") != F.col("c.key")) & _reachable("e", "c", percent))
             .select(F.col("e.key").alias("a"), F.col("c.key").alias("b")),
-            texts, width, percent, ranks, stage,
+            bins, texts, width, percent, ranks, stage,
         )
         links = first.where("linked").select("a", "b")
         roots = connected_components(links, stage)
@@ -217,7 +260,7 @@ def similar_groups(
             .where(apart <= 1 - percent / 100 + 1e-9)
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         )
-        more = _compared(rest, texts, width, percent, ranks, stage).where("linked").select("a", "b")
+        more = _compared(rest, bins, texts, width, percent, ranks, stage).where("linked").select("a", "b")
         if not more.isEmpty():
             roots = connected_components(links.union(more), stage)
         grouped = documents.select("id", "key", "size").join(roots.withColumnRenamed("node", "key"), "key", "left").select(
