@@ -88,7 +88,14 @@ def row_total(*cols: Column | str) -> Column:
 
 
 def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+    """The one JSON value that a text holds, or NULL.
+
+    The parser ignores what follows a value, so the text is parsed as the
+    first of two array elements: anything left over breaks the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    alone = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _children(parsed: Column) -> Column:

@@ -46,7 +46,7 @@ def author_subreddit_components(popular: DataFrame) -> DataFrame:
     labels = materialize(labels)
     n = labels.count()
     while True:
-        author_label = edges.join(_small(labels, n), "subreddit").groupBy("author").agg(F.min("label").alias("label"))
+        author_label = edges.join(labels, "subreddit").groupBy("author").agg(F.min("label").alias("label"))
         offered = edges.join(author_label, "author").groupBy("subreddit").agg(F.min("label").alias("_offer"))
         new = labels.join(offered, "subreddit", "left").select(
             "subreddit", F.least("label", F.coalesce("_offer", "label")).alias("label")
@@ -64,15 +64,6 @@ def author_subreddit_components(popular: DataFrame) -> DataFrame:
     return out
 
 
-# Largest per-community state broadcast to the edge scans, in rows.
-BROADCAST_NODES = 2_000_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast ``df`` when its known row count is under the limit."""
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
-
-
 def subreddit_rank(popular: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Damped random-walk (PageRank) scores of communities.
 
@@ -111,7 +102,7 @@ def subreddit_rank(popular: DataFrame, damping: float = 0.85, tolerance: float =
     dangling = rank.agg(F.sum(F.when(F.col("_W") == 0, F.col("r")).otherwise(0.0))).first()[0]
     while True:
         q = rank.select("subreddit", F.when(F.col("_W") > 0, F.col("r") / F.col("_W")).otherwise(0.0).alias("_q"))
-        s = edges.join(_small(q, n), "subreddit").groupBy("author").agg(F.sum("_q").alias("_s"))
+        s = edges.join(q, "subreddit").groupBy("author").agg(F.sum("_q").alias("_s"))
         inflow = edges.join(s, "author").groupBy("subreddit").agg(F.sum("_s").alias("_in"))
         new = (
             rank.join(inflow, "subreddit", "left")

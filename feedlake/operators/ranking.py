@@ -20,8 +20,12 @@ from feedlake.operators.rollups import engagement_by_author, gilds_by_subreddit
 
 
 def sort_by_gold(gildings: DataFrame) -> DataFrame:
-    """All gildings rows ordered by gold gilds, highest first (no tie-break)."""
-    return gildings.orderBy(F.col("gild_gold").desc())
+    """All gildings rows ordered by gold gilds, highest first.
+
+    Most rows have no gold gild, so a hash of the observation orders ties and
+    lets them spread over many sort partitions.
+    """
+    return gildings.orderBy(F.col("gild_gold").desc(), F.xxhash64("post_id", "created_date"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

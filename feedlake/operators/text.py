@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from feedlake.operators.ranking import top_per_group
 
-# A word: a maximal run of Unicode letters and numbers (Java regex classes).
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word: a maximal run of Unicode letters and decimal digits (Java regex classes).
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 def title_words(title: str = "title"):

@@ -172,15 +172,24 @@ def daily_refresh(
     return written.unionByName(gold)
 
 
+#: A finished run date, how many fetches it had, and the largest fetch id.
+PROGRESS = "run_date date, fetches long, last_fetch long"
+
+
 def _done_path(root: str) -> str:
     return lake.path(root, "_state", "backfill_done")
 
 
-def completed_run_dates(spark: SparkSession, root: str) -> set[_dt.date]:
-    """Run dates a backfill has finished, from its progress records."""
+def _finished(spark: SparkSession, root: str) -> set[tuple]:
+    """Run dates a backfill has finished, each with the fetches it had and the last one's id."""
     if not lake.exists(spark, _done_path(root)):
         return set()
-    return {r[0] for r in spark.read.schema("run_date date").parquet(_done_path(root)).collect()}
+    return {tuple(r) for r in spark.read.schema(PROGRESS).parquet(_done_path(root)).collect()}
+
+
+def completed_run_dates(spark: SparkSession, root: str) -> set[_dt.date]:
+    """Run dates a backfill has finished at least once."""
+    return {r[0] for r in _finished(spark, root)}
 
 
 def backfill_landing(
@@ -191,18 +200,23 @@ def backfill_landing(
     Dates go in batches of ``days_per_batch``: land, bronze and silver for
     the whole batch in one job each (partitions replaced, so a batch
     interrupted half-way is simply redone), then the batch's dates are
-    recorded as finished.  Gold is refreshed once after the last batch.
+    recorded as finished, with what had been fetched for them: a page fetched
+    later makes its date pending again.  Gold is refreshed once after the last batch.
     Returns the final rows per run date of bronze and the silver tables.
     """
-    all_dates = sorted(r[0] for r in pages.select("run_date").distinct().collect())
-    done = completed_run_dates(spark, root)
-    pending = [d for d in all_dates if d not in done]
+    fetched = {
+        d: (n, last)
+        for d, n, last in pages.groupBy("run_date").agg(F.count(F.lit(1)), F.max("fetch_id")).collect()
+    }
+    all_dates = sorted(fetched)
+    done = _finished(spark, root)
+    pending = [d for d in all_dates if (d, *fetched[d]) not in done]
     for i in range(0, len(pending), days_per_batch):
         batch = pending[i : i + days_per_batch]
         land_listings(pages, root, batch)
         ingest_bronze(spark, root, batch, fmt)
         derive_silver(spark, root, batch, fmt)
-        spark.createDataFrame([(d,) for d in batch], "run_date date").write.mode("append").parquet(_done_path(root))
+        spark.createDataFrame([(d, *fetched[d]) for d in batch], PROGRESS).write.mode("append").parquet(_done_path(root))
     refresh_gold(spark, root, fmt=fmt)
     return day_counts(spark, root, all_dates)
 

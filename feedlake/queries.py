@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlake.operators import distribution, graph, history, listings, model, quality, ranking, reshape, rollups, text
 from feedlake.plans import daily, gold, silver, state
 from feedlake.sources import lake
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, stream_source
 from feedlake.sources.workspace import scratch_root
 from feedlake.streaming import landing as landing_stream
 from feedlake.streaming import silver as silver_stream
@@ -370,7 +370,7 @@ def award_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
     return model.award_likelihood_model(_t(spark, folder, "post_history"), _t(spark, folder, "award_history"))
 
 
-# Streaming jobs, run over the table's file until it is fully processed.
+# Streaming jobs, run over the table's files until it is fully processed.
 
 
 def _await(query) -> None:
@@ -381,29 +381,33 @@ def _await(query) -> None:
 
 def stream_landing_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_root(spark, "stream_bronze")
-    _await(landing_stream.start_landing_to_bronze(spark, folder, root, f"{root}/_checkpoint",
-                                                  path_glob="listing_pages.parquet"))
+    _await(landing_stream.start_landing_to_bronze(
+        spark, root=root, checkpoint=f"{root}/_checkpoint", **stream_source(spark, folder, "listing_pages")
+    ))
     return landing_stream.streamed_bronze(spark, root)
 
 
 def stream_unique_post_observations(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_root(spark, "stream_unique")
-    _await(landing_stream.start_unique_post_observations(spark, folder, f"{root}/out", f"{root}/_checkpoint",
-                                                         path_glob="listing_pages.parquet"))
+    _await(landing_stream.start_unique_post_observations(
+        spark, out=f"{root}/out", checkpoint=f"{root}/_checkpoint", **stream_source(spark, folder, "listing_pages")
+    ))
     return landing_stream.streamed_unique_observations(spark, f"{root}/out")
 
 
 def stream_daily_subreddit_activity(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_root(spark, "stream_activity")
-    _await(landing_stream.start_daily_subreddit_activity(spark, folder, f"{root}/out", f"{root}/_checkpoint",
-                                                         path_glob="listing_pages.parquet"))
+    _await(landing_stream.start_daily_subreddit_activity(
+        spark, out=f"{root}/out", checkpoint=f"{root}/_checkpoint", **stream_source(spark, folder, "listing_pages")
+    ))
     return landing_stream.daily_subreddit_activity(spark, f"{root}/out")
 
 
 def stream_silver_popular(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_root(spark, "stream_silver")
-    _await(silver_stream.start_silver_popular(spark, folder, f"{root}/out", f"{root}/_checkpoint",
-                                              path_glob="post_snapshots.parquet"))
+    _await(silver_stream.start_silver_popular(
+        spark, out=f"{root}/out", checkpoint=f"{root}/_checkpoint", **stream_source(spark, folder, "post_snapshots")
+    ))
     return silver_stream.streamed_silver_popular(spark, f"{root}/out")
 
 

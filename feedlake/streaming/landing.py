@@ -125,9 +125,9 @@ def start_unique_post_observations(
     """Keep the first arrival of every (run date, post) as pages stream in.
 
     The stored output is the de-duplication state: a micro-batch keeps its
-    own first arrivals and drops keys already stored by earlier batches
-    (an anti-join against only the partitions of the batch's run dates).  Pages arrive in fetch id order, so a stored key always
-    holds the smaller fetch id.
+    own first arrivals unless an earlier batch stored the key with a smaller
+    fetch id (a join against only the partitions of the batch's run dates).
+    Files may arrive in any order: reading the output picks the smallest.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -136,7 +136,12 @@ def start_unique_post_observations(
             firsts = _first_per_key(_candidates(batch))
             dates = [r[0] for r in batch.select("run_date").distinct().collect()]
             seen = read_batches_of(spark, out, UNIQUE_OBSERVATIONS, "run_date", dates, batch_id)
-            firsts = firsts.join(seen.select("run_date", "post_id"), ["run_date", "post_id"], "left_anti")
+            stored = seen.groupBy("run_date", "post_id").agg(F.min("fetch_id").alias("_stored"))
+            firsts = (
+                firsts.join(stored, ["run_date", "post_id"], "left")
+                .where(F.col("_stored").isNull() | (F.col("fetch_id") < F.col("_stored")))
+                .select(firsts.columns)
+            )
             write_batch(firsts, out, batch_id, ["run_date"])
         finally:
             batch.unpersist()

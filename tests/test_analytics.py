@@ -84,7 +84,7 @@ def test_title_word_counts_match_python(spark):
     for sub, pid, t in titles:
         if t is None:
             continue
-        for w in regex.findall(r"[\p{L}\p{N}]+", t):
+        for w in regex.findall(r"[\p{L}\p{Nd}]+", t):
             words[(sub, w.lower())].add(pid)
     want = []
     for sub in {s for s, _ in words}:
