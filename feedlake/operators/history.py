@@ -138,6 +138,39 @@ def author_activity(popular: DataFrame) -> DataFrame:
     )
 
 
+def author_retention(popular: DataFrame) -> DataFrame:
+    """Per month of first appearance, the share of authors seen again in each later month.
+
+    Each author folds to the set of their months first; what follows is
+    counted per pair of months, so it stays as small as the calendar.
+    """
+    months = (
+        popular.where(F.col("author") != "[deleted]")
+        .groupBy("author")
+        .agg(F.collect_set(F.trunc("created_date", "month")).alias("_months"))
+    )
+    active = (
+        months.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("active_authors"))
+    )
+    latest = F.max("month").over(Window.partitionBy())
+    grid = (
+        active.withColumn("_latest", latest)
+        .where(F.col("cohort_month") == F.col("month"))
+        .select(
+            "cohort_month",
+            F.explode(F.sequence("cohort_month", "_latest", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+            F.col("active_authors").alias("cohort_authors"),
+        )
+    )
+    seen = F.coalesce("active_authors", F.lit(0).cast(T.LongType()))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "cohort_authors", seen.alias("active_authors"),
+        (seen / F.col("cohort_authors")).alias("retention"),
+    )
+
+
 # Attributes that identify one version of an award in the catalog.
 AWARD_VERSION = ["id", "name", "description", "award_type", "award_sub_type", "coin_price", "coin_reward"]
 
@@ -159,14 +192,20 @@ def award_catalog_history(awardings: DataFrame) -> DataFrame:
 def author_streaks(popular: DataFrame) -> DataFrame:
     """Per author, the longest run of consecutive run dates with a popular post.
 
-    Gaps and islands: over each author's distinct dates (a window of at most
-    one row per calendar day), ``date - row_number`` is constant within a run
-    of consecutive days.  Ties between equally long runs go to the earliest.
+    Run dates are the dates with any row, numbered in order, so a day on which
+    no run took place breaks no streak.  Gaps and islands: over each author's
+    distinct dates (a window of at most one row per run date), the date's
+    number less ``row_number`` is constant within a run of consecutive dates.
+    Ties between equally long runs go to the earliest.
     """
+    run_dates = popular.select("created_date").distinct().withColumn(
+        "_n", F.row_number().over(Window.orderBy("created_date"))
+    )
     days = popular.where(F.col("author").isNotNull()).select("author", "created_date").distinct()
     rn = F.row_number().over(Window.partitionBy("author").orderBy("created_date"))
     runs = (
-        days.withColumn("_island", F.date_sub("created_date", rn))
+        days.join(run_dates, "created_date")
+        .withColumn("_island", F.col("_n") - rn)
         .groupBy("author", "_island")
         .agg(
             F.count(F.lit(1)).alias("_len"),

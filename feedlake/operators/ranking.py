@@ -126,10 +126,12 @@ def daily_top_awarded_posts(awardings: DataFrame, k: int = 10) -> DataFrame:
     ``award_count`` the sum of counts and ``coins`` the sum of price times
     count (rows lacking either add nothing).  Ranked by coins, then award
     count, then post id; ties in all three are impossible since post ids
-    differ.  Posts whose rows carry no coins at all rank with 0.
+    differ.  Posts whose rows carry no coins at all rank with 0.  Equal awards of
+    a post count once per date, so a day appended twice shows no false spike.
     """
     zero = F.lit(0).cast(T.LongType())
-    per_post = awardings.groupBy("created_date", "post_id").agg(
+    awards = awardings.select("created_date", "post_id", "id", "coin_price", "count").distinct()
+    per_post = awards.groupBy("created_date", "post_id").agg(
         F.countDistinct("id").cast(T.LongType()).alias("award_kinds"),
         F.coalesce(F.sum("count"), zero).cast(T.LongType()).alias("award_count"),
         F.coalesce(F.sum(F.col("coin_price") * F.col("count")), zero).cast(T.LongType()).alias("coins"),
@@ -141,3 +143,30 @@ def daily_top_awarded_posts(awardings: DataFrame, k: int = 10) -> DataFrame:
         k,
     )
     return ranked.select("created_date", "rank", "post_id", "award_kinds", "award_count", "coins")
+
+
+def similar_subreddits(popular: DataFrame, k: int = 10) -> DataFrame:
+    """For each community, the k others whose authors overlap most with its own.
+
+    Similarity is shared authors over authors in either community.  Authors
+    fold to their set of communities and equal sets are counted together, so
+    pairs come from distinct sets, not from authors or posts.
+    """
+    known = popular.where(F.col("subreddit").isNotNull() & (F.col("author") != "[deleted]"))
+    sets = (
+        known.groupBy("author").agg(F.sort_array(F.collect_set("subreddit")).alias("_set"))
+        .groupBy("_set").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    one = sets.select("_set", "_n", F.explode("_set").alias("subreddit"))
+    sizes = one.groupBy("subreddit").agg(F.sum("_n").alias("_size"))
+    pairs = (
+        one.select("subreddit", "_n", F.explode("_set").alias("similar_subreddit"))
+        .where(F.col("subreddit") != F.col("similar_subreddit"))
+        .groupBy("subreddit", "similar_subreddit")
+        .agg(F.sum("_n").alias("shared_authors"))
+    )
+    both = pairs.join(sizes, "subreddit").join(sizes.toDF("similar_subreddit", "_other_size"), "similar_subreddit")
+    either = F.col("_size") + F.col("_other_size") - F.col("shared_authors")
+    scored = both.withColumn("similarity", F.col("shared_authors") / either)
+    ranked = top_per_group(scored, ["subreddit"], [F.col("similarity").desc(), F.col("similar_subreddit").asc()], k)
+    return ranked.select("subreddit", "rank", "similar_subreddit", "shared_authors", "similarity")

@@ -1,7 +1,8 @@
 -- Longest run of consecutive run dates per author, earliest on ties.
-WITH d AS (SELECT DISTINCT author, created_date FROM post_history WHERE author IS NOT NULL),
-i AS (SELECT author, created_date,
-             created_date - CAST(row_number() OVER (PARTITION BY author ORDER BY created_date) AS INTEGER) AS island FROM d),
+WITH n AS (SELECT created_date, row_number() OVER (ORDER BY created_date) AS n FROM (SELECT DISTINCT created_date FROM post_history)),
+d AS (SELECT DISTINCT author, created_date FROM post_history WHERE author IS NOT NULL),
+i AS (SELECT author, created_date, n - row_number() OVER (PARTITION BY author ORDER BY created_date) AS island
+      FROM d JOIN n USING (created_date)),
 r AS (SELECT author, count(*) AS len, min(created_date) AS s, max(created_date) AS e FROM i GROUP BY author, island),
 b AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY len DESC, s) AS pick,
              sum(len) OVER (PARTITION BY author) AS active FROM r)

@@ -417,3 +417,11 @@ def author_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_top_awarded_posts(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.daily_top_awarded_posts(_t(spark, folder, "award_history"))
+
+
+def author_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return history.author_retention(_t(spark, folder, "post_history"))
+
+
+def similar_subreddits(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.similar_subreddits(_t(spark, folder, "post_history"))

@@ -9,7 +9,7 @@ import numpy as np
 import regex
 
 from feedlake import queries
-from feedlake.operators import distribution, graph, text
+from feedlake.operators import distribution, graph, history, model, text
 from tests.duck import duck_rows
 
 
@@ -150,6 +150,29 @@ def test_award_model_beats_chance_on_held_out_posts(spark, sf001):
     assert auc > 0.6
 
 
+def test_award_features_come_from_the_first_day_only(spark):
+    # Made-up observations of one post on two days; only the second day's counters differ between the tables.
+    days = spark.sql("""
+        SELECT 'p' AS post_id, DATE'2024-01-01' + d AS created_date, 's' AS subreddit, 'title' AS title,
+               CAST(NULL AS STRING) AS selftext, false AS is_video, true AS is_self, false AS is_original_content,
+               false AS author_premium, 5L + d AS score, 1L AS num_comments, 0L AS total_awards_received, 0L AS gilded,
+               0.5D AS upvote_ratio
+        FROM VALUES (0), (1) AS t(d)""")
+    changed = days.selectExpr("* except (score, gilded, title)", "IF(created_date > '2024-01-01', 900L, score) AS score",
+                              "IF(created_date > '2024-01-01', 7L, gilded) AS gilded",
+                              "IF(created_date > '2024-01-01', 'another', title) AS title")
+    awards = spark.sql("SELECT 'p' AS post_id, DATE'2024-01-02' AS created_date")
+    first, second = (model.award_examples(t, awards).collect() for t in (days, changed))
+    assert first == second and [r["label"] for r in first] == [1.0]
+
+
+def test_streaks_skip_dates_without_a_run(spark):
+    rows = [("a", 1), ("a", 2), ("a", 4), ("b", 1), ("b", 4), ("a", 6), ("b", 5)]
+    df = spark.createDataFrame(rows, "author string, d int").selectExpr("author", "DATE'2024-01-01' + d AS created_date")
+    got = {r["author"]: (r["longest_streak"], r["streak_start"].day) for r in history.author_streaks(df).collect()}
+    assert got == {"a": (3, 2), "b": (2, 5)}
+
+
 def test_radix_selection_matches_sorting(spark):
     rng = np.random.default_rng(7)
     groups = {

@@ -90,3 +90,14 @@ def test_unpacking_matches_python_json(spark, sf001):
                 want.append((p.get("id"), r["run_date"].strftime("%Y%m%d"), score if isinstance(score, int) else None))
     assert got == sorted(want)
     assert bronze_posts(pages.where(F.lit(False))).count() == 0
+
+
+def test_whole_numbers_fill_bigint_fields_however_written(spark):
+    # A made-up listing whose counters are written as decimals and with exponents.
+    body = """{"data":{"children":[{"data":{"id":"p","score":12.0,"ups":1e3,"downs":12.5,"gilded":9007199254740993,
+        "gildings":{"gid_1":2.0},"all_awardings":[{"id":"x","count":3.0}]}},{"data":{"id":"q"}}]}}"""
+    pages = spark.createDataFrame([(body,)], "body string").selectExpr("body", "DATE'2024-02-15' AS run_date")
+    p, q = sorted(bronze_posts(pages).collect(), key=lambda r: r["id"])
+    assert (p["score"], p["ups"], p["downs"], p["gilded"]) == (12, 1000, None, 9007199254740993)
+    assert p["gildings"]["gid_1"] == 2 and p["all_awardings"][0]["count"] == 3
+    assert q["score"] is None and q["gildings"] is None and q["all_awardings"] is None
