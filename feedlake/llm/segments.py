@@ -13,8 +13,8 @@ change can differ from the best.
 
 from __future__ import annotations
 
-import heapq
 import os
+from bisect import insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import BYTE_VALUES, Texts, chunks, span_hash
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
+DECODED_IDS = 1 << 17
 SPACE = "▁"
 
 Batches = Iterator[pa.RecordBatch]
@@ -44,14 +45,18 @@ class Lattice:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces: dict[str, tuple] = {piece[:k]: () for piece in pieces for k in range(1, len(piece))}
-        self.pieces.update(pieces)
+        self.pieces.update({piece: (score, (i,)) for piece, (i, score) in pieces.items()})
         self.byte_ids = byte_ids
         self.byte_score = min((score for _, score in pieces.values()), default=0.0) - 10
 
     def best(self, text: str, n: int) -> list[Path]:
-        """Up to ``n`` (score, ids) of ``text``, best first; equal scores in order of their ids from the end."""
+        """Up to ``n`` (score, ids) of ``text``, best first; equal scores in order of their ids from the end.
+
+        As remaining costs are exact, each waiting entry stands for one complete
+        path, so no more entries wait than paths are still wanted.
+        """
         size = len(text)
-        arriving: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        arriving: list[list[tuple[int, tuple[float, tuple[int, ...]]]]] = [[] for _ in range(size + 1)]
         ahead = [0.0] + [float("-inf")] * size
         find = self.pieces.get
         for start in range(size):
@@ -63,23 +68,31 @@ class Lattice:
                     break
                 if found:
                     alone = alone or end == start + 1
-                    arriving[end].append((start, found[1], found[:1]))
-                    if base + found[1] > ahead[end]:
-                        ahead[end] = base + found[1]
+                    arriving[end].append((start, found))
+                    reached = base + found[0]
+                    if reached > ahead[end]:
+                        ahead[end] = reached
             if not alone:
                 raw = text[start].encode("utf-8", "surrogatepass")
                 score = self.byte_score * len(raw)
-                arriving[start + 1].append((start, score, tuple(self.byte_ids[b] for b in raw)))
+                arriving[start + 1].append((start, (score, tuple(self.byte_ids[b] for b in raw))))
                 ahead[start + 1] = max(ahead[start + 1], base + score)
         waiting: list[tuple[float, tuple[int, ...], int, float]] = [(-ahead[size], (), size, 0.0)]
         paths: list[Path] = []
         while waiting and len(paths) < n:
-            _, ids, at, score = heapq.heappop(waiting)
+            _, ids, at, score = waiting.pop(0)
             if at == 0:
                 paths.append((score, ids))
                 continue
-            for start, gain, piece in arriving[at]:
-                heapq.heappush(waiting, (-(score + gain + ahead[start]), piece + ids, start, score + gain))
+            wanted = n - len(paths)
+            for start, (gain, piece) in arriving[at]:
+                total = score + gain
+                cost = -(total + ahead[start])
+                if len(waiting) < wanted:
+                    insort(waiting, (cost, piece + ids, start, total))
+                elif cost <= waiting[-1][0]:
+                    insort(waiting, (cost, piece + ids, start, total))
+                    waiting.pop()
         return paths
 
 
@@ -219,8 +232,16 @@ def _decoded(vocabulary: str) -> Callable[[Batches], Batches]:
         for batch in batches:
             ids = batch.column(batch.num_columns - 1)
             lengths = np.asarray(ids.value_lengths().fill_null(0))
-            texts = encoder.decode(np.asarray(ids.flatten(), np.int64), lengths)
-            yield batch.append_column("text", pa.array([t.decode("utf-8", "replace") for t in texts], pa.string()))
+            total = np.cumsum(lengths)
+            first = 0
+            while first < len(lengths):  # a bounded number of ids at a time, or one long text
+                before = total[first] - lengths[first]
+                last = max(first + 1, int(np.searchsorted(total, before + DECODED_IDS, "right")))
+                texts = encoder.decode(np.asarray(ids[first:last].flatten()), lengths[first:last])
+                yield batch.slice(first, last - first).append_column(
+                    "text", pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+                )
+                first = last
 
     return run
 
