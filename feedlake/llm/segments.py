@@ -50,7 +50,7 @@ class Lattice:
         self.byte_score = min((score for _, score in pieces.values()), default=0.0) - 10
 
     def best(self, text: str, n: int) -> list[Path]:
-        """Up to ``n`` (score, ids) of ``text``, best first; equal scores in order of their ids from the end.
+        """Up to ``n`` (score, ids) of ``text``, best first; ties fall the same way on every run.
 
         As remaining costs are exact, each waiting entry stands for one complete
         path, so no more entries wait than paths are still wanted.

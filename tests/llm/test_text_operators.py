@@ -77,12 +77,13 @@ def test_packing_keeps_every_id_in_few_full_sequences(documents, texts):
 
 
 def test_segmentations_match_listing_all_of_them():
-    lattice = Lattice({"a": (1, -3.0), "b": (2, -2.5), "ab": (3, -4.0), "ba": (4, -4.5), "aba": (5, -8.0)}, list(range(100, 356)))
+    pieces = {"a": (1, -3.0), "b": (2, -2.5), "ab": (3, -4.0), "ba": (4, -4.5), "aba": (5, -8.0)}
+    lattice = Lattice(pieces, list(range(100, 356)))
 
     def cuts(text: str) -> list[tuple[float, tuple[int, ...]]]:
         if not text:
             return [(0.0, ())]
-        known = [(text[k:], *lattice.pieces[text[:k]]) for k in range(1, min(3, len(text)) + 1) if lattice.pieces.get(text[:k])]
+        known = [(text[k:], *pieces[text[:k]]) for k in range(1, min(3, len(text)) + 1) if text[:k] in pieces]
         return [(score + more, (i, *ids)) for rest, i, score in known for more, ids in cuts(rest)]
 
     best = lattice.best("ababab", 6)
