@@ -1,11 +1,16 @@
 """Replacement of personal data by keyed, type-consistent surrogates.
 
-E-mail addresses, phone numbers, IP addresses, card numbers, access secrets and
-titled person names are found by pattern.  A surrogate is drawn from a keyed
-hash of the entity, so the same entity has the same surrogate everywhere, and
-keeps its format: separators, letter case and length, the country code of a
-phone number, the script and gender of a name.  A name found with its title is
-also replaced where the same text repeats it without one.
+E-mail addresses, phone numbers, IP addresses, card and identity numbers, access
+secrets and titled person names are found by pattern.  A surrogate is drawn from
+a keyed hash of the entity, so the same entity has the same surrogate everywhere,
+and keeps its format: separators, letter case and length, the country code of a
+phone number, the script and gender of a name.
+
+Names without a title are found by their parts: a common given name, or one that
+any text has after a title, makes the capitalised word behind it a family name,
+and a family name that any text has after a title is known behind another
+capitalised word.  A name found in a text is replaced wherever that text has it.
+A family name that stands alone throughout a text, without a title, stays.
 
 Two entities never share a surrogate and no surrogate equals a real entity:
 the distinct entities are checked against each other, and those in conflict
@@ -22,16 +27,74 @@ from pyspark.sql import functions as F
 from feedlake.sources.workspace import materialize, staging
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\d)"
+_GAP = r"[ \u00a0.-]"
+_ALONE = r"(?<![\p{L}\p{N}+])(?<!\d[./:,-])"
+PHONE = "|".join((
+    rf"(?<![\p{{L}}\p{{N}}+])(?:\+\d{{1,3}}{_GAP}?)?(?:\(\d{{2,4}}\){_GAP}?|\d{{3}}[.-])\d{{3}}{_GAP}?\d{{4}}(?!\d)",
+    rf"(?<!\w)\+\d(?:{_GAP}?\d){{7,13}}(?!\d)",
+    # An area code in brackets before a number of any grouping: +44 (0)20 7946 0958, (020) 7946 0958.
+    rf"(?<!\w)(?:\+\d{{1,3}}{_GAP}?\(\d{{1,4}}\)|\(0\d{{1,4}}\))(?:{_GAP}?\d){{6,10}}?(?!\d)",
+    # National numbers with their leading zero, but no dates: 020 7946 0958, 01 23 45 67 89, 030/1234567.
+    rf"{_ALONE}(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))00?[1-9](?:(?:{_GAP}|/)?\d){{7,12}}?(?!\d)",
+    # Ten digits; those that start with 1 in one piece are mostly points in time.
+    rf"{_ALONE}(?:\d{{3}}[ \u00a0]\d{{3}}{_GAP}\d{{4}}|[6-9]\d{{4}}[ \u00a0]\d{{5}}|[2-9]\d{{9}})(?![\p{{L}}\p{{N}}])",
+    # Short and foreign groupings only behind a word that announces them.
+    rf"(?<=\b(?i:phone|tel|telefon|telephone|teléfono|téléphone|mobile|mobil|cell|fax|call|телефон|тел)[.:]{{0,2}} {{0,2}})"
+    rf"(?=\d(?:{_GAP}?\d){{6}})\d{{2,5}}(?:{_GAP}?\d{{2,4}}){{1,4}}(?!\d)",
+))
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
+_HEX = "[0-9A-Fa-f]"
+#: IPv6, in full or shortened; the first digits in use tell it from other text with '::'.
+LONG_ADDRESS = (
+    rf"(?<![\p{{L}}\p{{N}}:])(?:(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}"
+    rf"|(?:[23]{_HEX}{{3}}|[Ff][C-Fc-f]{_HEX}{{2}})(?::{_HEX}{{1,4}}){{0,6}}::(?:{_HEX}{{1,4}}(?::{_HEX}{{1,4}}){{0,5}})?)(?!:?[\p{{L}}\p{{N}}])"
+)
 CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+#: US, British, Spanish, Brazilian, Chinese and Indian numbers of persons.
+IDENTITY = rf"{_ALONE}(?:" + "|".join((
+    r"\d{3}-\d{2}-\d{4}|\d{3} \d{2} \d{4}",
+    r"[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]",
+    r"(?:\d{8}|[XYZ]-?\d{7})-?[A-HJ-NP-TV-Z]",
+    r"\d{3}\.\d{3}\.\d{3}-\d{2}",
+    r"\d{17}[Xx]",
+    r"(?!(?:(?:19|20)\d\d[ -]?){3})[2-9]\d{3}[ -]\d{4}[ -]\d{4}",
+)) + r")(?!-?[\p{L}\p{N}])"
 SECRET = r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+"
-ANY = "|".join((EMAIL, PHONE, ADDRESS, CARD, SECRET))
+ANY = "|".join((EMAIL, LONG_ADDRESS, PHONE, ADDRESS, CARD, IDENTITY, SECRET))
 
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
+MALE_TITLES = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Dra", "Doctora", "Profesora", "Госпожа")
+NEUTRAL_TITLES = (
+    "Mx", "Dr", "Prof", "Doctor", "Professor", "Doktor", "Docteur", "Professeur", "Profesor", "Доктор", "Профессор",
+)
 _NAME = r"\p{Lu}[\p{L}'’-]+"
-PERSON = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? {_NAME}(?: {_NAME}){{0,2}}"
+_TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})(?!\p{{L}})"
+_TITLES = rf"(?:{_TITLE}(?:\. ?| ))+(?:\p{{Lu}}\. ?)*"
+_FIRST = rf"(?!{_TITLE}){_NAME}"
+_NEXT = rf"(?:(?: \p{{Lu}}\.)? {_FIRST})"
+PERSON = rf"(?<!\p{{L}}){_TITLES}{_FIRST}{_NEXT}{{0,2}}"
+#: Two capitalised words and more, without a leading article or preposition.
+UNTITLED = (
+    r"(?<![\p{L}'’-])(?!(?:The|An?|In|On|At|Of|To|By|For|From|And|Or|But|De[rmns]|Die|Das|Eine?|Im|Am|Und|L[ae]s?|Une?|El|Los|En|Y|Et|В|На|И) )"
+    rf"{_FIRST}{_NEXT}+"
+)
+#: Common given names that are hardly ever other words.
+GIVEN_NAMES = {
+    "male name": """Adam Ahmed Alan Albert Alejandro Alexander Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernd Brian
+        Carlos Charles Christian Christopher Daniel David Dennis Diego Donald Edward Eric Felix Fernando Francisco François
+        Frank Friedrich Gary George Hans Heinrich Henry Ivan Jacob Jacques James Jason Javier Jean Jeffrey John Jonathan
+        Jorge José Joseph Joshua Juan Jürgen Kenneth Kevin Klaus Larry Lars Louis Luis Manuel Marco Martin Matthew Michael
+        Michel Miguel Mohamed Mohammed Muhammad Nicholas Oliver Pablo Patrick Paul Pedro Peter Philippe Pierre Raj Ralph
+        Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sergio Stefan Stephen Steven Thomas Timothy Tobias Walter
+        William Wolfgang Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Олег Павел Пётр Сергей""",
+    "female name": """Alice Amanda Amy Ana Andrea Angela Anna Anne Barbara Birgit Brenda Camille Carmen Carol Caroline
+        Catherine Christine Claudia Cynthia Deborah Diana Donna Dorothy Elena Elizabeth Emily Emma Fatima Françoise Gabriele
+        Hannah Heather Heike Helen Ingrid Isabel Isabelle Jennifer Jessica Julia Julie Karen Katherine Kathleen Kimberly
+        Laura Linda Lisa Lucía Margaret Maria María Marie Martina Mary Melissa Michelle Monika Monique Nancy Nathalie Nicole
+        Olivia Pamela Patricia Petra Pilar Priya Rachel Rebecca Renate Sabine Samantha Sandra Sarah Sharon Sofia Sophie
+        Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Victoria Анна Елена Екатерина Ирина Мария Наталья Ольга
+        Светлана Татьяна""",
+}
 
 #: Syllables that surrogate names are made of, by script.
 SYLLABLES = {
@@ -79,7 +142,7 @@ def _new_name(kind: Column, value: Column, seed: Column, attempt: Column) -> Col
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """The keyed replacement of an entity; another ``attempt`` gives another one."""
     seed = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, attempt.cast("string")), 256)
-    hexadecimal = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+    hexadecimal = (kind == "long address") | value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
     at = F.instr(value, "@")
     ending = F.element_at(F.array(*map(F.lit, ("com", "org", "net"))), F.pmod(F.xxhash64(seed), F.lit(3)).cast("int") + 1)
     email = F.concat(
@@ -99,41 +162,89 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     )
 
 
+def _words(names: Column) -> Column:
+    """The names in a run of them, without initials."""
+    return F.filter(F.split(names, " "), lambda word: ~word.endswith("."))
+
+
 def _names(text: Column) -> Column:
     """The words of titled names in a text, with the kind of name each is."""
 
     def parts(person: Column) -> Column:
-        spelled = F.split(person, " ")
-        title = F.regexp_replace(F.element_at(spelled, 1), r"\.", "")
-        given = F.when(title.isin(*MALE_TITLES), "male name").otherwise("female name")
+        titles = F.regexp_extract(person, f"^{_TITLES}", 0)
+        spelled = _words(F.substring(person, F.length(titles) + 1, F.length(person)))
+        given = (
+            F.when(titles.rlike(rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES)})(?!\p{{L}})"), "male name")
+            .when(titles.rlike(rf"(?<!\p{{L}})(?:{'|'.join(FEMALE_TITLES)})(?!\p{{L}})"), "female name")
+            .otherwise("given name")
+        )
         return F.transform(
-            F.slice(spelled, F.lit(2), F.size(spelled)),
+            spelled,
             lambda name, i: F.struct(
-                name.alias("value"),
-                F.when((i == 0) & (F.size(spelled) > 2), given).otherwise("family name").alias("kind"),
+                name.alias("value"), F.when((i == 0) & (F.size(spelled) > 1), given).otherwise("family name").alias("kind")
             ),
         )
 
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), parts))
 
 
+def _untitled(texts: DataFrame, stage) -> DataFrame:
+    """(text_hash, known): the names in each text that are known by their parts, with their kinds."""
+    common = F.array(*(F.struct(F.lit(n).alias("value"), F.lit(k).alias("kind")) for k, v in GIVEN_NAMES.items() for n in v.split()))
+    titled = texts.where(F.col("text").rlike(PERSON)).select(F.explode(_names(F.col("text"))).alias("n")).select("n.*")
+    known = stage(titled.union(texts.sparkSession.range(1).select(F.explode(common).alias("n")).select("n.*")).distinct())
+    given = known.where("kind != 'family name'").groupBy("value").agg(F.max("kind").alias("given_kind"))
+    family = known.where("kind = 'family name'").select("value", F.lit(True).alias("is_family"))
+
+    def pairs(names: Column) -> Column:
+        spelled = _words(names)
+        return F.transform(
+            F.slice(spelled, F.lit(2), F.size(spelled)),
+            lambda name, i: F.struct(F.get(spelled, i).alias("first"), name.alias("second")),
+        )
+
+    found = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(UNTITLED), F.lit(0)), pairs))
+    sure = (
+        texts.select("text_hash", F.explode(F.array_distinct(found)).alias("p")).select("text_hash", "p.*")
+        .join(given.withColumnRenamed("value", "first"), "first", "left")
+        .join(family.withColumnRenamed("value", "second"), "second", "left")
+        .where("given_kind is not null or is_family")
+    )
+    both = F.array(
+        F.struct(F.col("first").alias("value"), F.col("given_kind").alias("kind")),
+        F.struct(F.col("second").alias("value"), F.lit("family name").alias("kind")),
+    )
+    return stage(
+        sure.select("text_hash", F.explode(both).alias("n")).where("n.kind is not null")
+        .groupBy("text_hash").agg(F.sort_array(F.collect_set("n")).alias("known"))
+    )
+
+
 def _kind(value: Column, names: Column) -> Column:
-    known = F.filter(names, lambda n: n["value"] == value)
+    same = F.filter(names, lambda n: n["value"] == value)
+    gendered = F.filter(same, lambda n: n["kind"] != "given name")
     return (
-        F.when(F.size(known) > 0, known[0]["kind"])
+        F.when(F.size(same) > 0, F.coalesce(F.get(gendered, F.lit(0))["kind"], F.lit("given name")))
         .when(value.contains("@"), "email")
         .when(value.rlike(f"^(?:{ADDRESS})$"), "address")
+        .when(value.rlike(f"^(?:{LONG_ADDRESS})$"), "long address")
         .when(value.rlike(f"^(?:{CARD})$"), "card")
-        .when(value.rlike(r"^[+(\d][\d ().-]*$"), "phone")
+        .when(value.rlike(f"^(?:{IDENTITY})$"), "identity")
+        .when(value.rlike(r"^[+(\d][\d \u00a0()./-]*$"), "phone")
         .otherwise("secret")
     )
 
 
 def _with_entities(rows: DataFrame) -> DataFrame:
-    """Add the pattern that finds a text's entities and the entities, in order of appearance."""
-    may_hold = F.col("text").rlike(rf"[@\d]|{PERSON}")
-    named = rows.withColumn("names", F.when(F.col("text").rlike(PERSON), _names(F.col("text"))).otherwise(F.array()))
-    alone = F.array_join(F.array_distinct(F.transform("names", lambda n: n["value"])), "|")
+    """Add the pattern that finds a text's entities and the entities, in order of appearance.
+
+    ``known`` has the names that the text holds without a title, or is null.
+    """
+    titled = F.when(F.col("text").rlike(PERSON), _names(F.col("text"))).otherwise(F.array())
+    named = rows.withColumn("names", F.concat(titled, F.coalesce("known", F.array())))
+    may_hold = F.col("text").rlike(r"[@\d]|::") | (F.size("names") > 0)
+    # Longer names first: a name may begin with another one and a hyphen.
+    alone = F.array_join(F.reverse(F.array_sort(F.array_distinct(F.transform("names", lambda n: n["value"])))), "|")
     pattern = F.when(F.size("names") > 0, F.concat(F.lit(r"(?<!\p{L})(?:"), alone, F.lit(rf")(?!\p{{L}})|{ANY}"))).otherwise(ANY)
     found = F.when(may_hold, F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).otherwise(F.array())
     return (
@@ -171,14 +282,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     rows = docs.select(F.struct(*others).alias("row") if others else F.lit(None).alias("row"), F.col(text_col).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
     with staging(docs.sparkSession) as stage:
+        texts = rows.select("text", "text_hash").where("text is not null")
+        known = _untitled(texts, stage)
         mentions = stage(
-            _with_entities(rows.select("text", "text_hash").where("text is not null"))
+            _with_entities(texts.join(known, "text_hash", "left"))
             .select("text_hash", F.explode("found").alias("e")).select("text_hash", "e.value", "e.kind").distinct()
         )
         again = _redrawn(stage(mentions.select("value", "kind").distinct()), key, stage)
         per_text = stage(
             mentions.join(again, ["value", "kind"]).groupBy("text_hash")
             .agg(F.collect_list(F.struct("value", "kind", "attempt")).alias("again"))
+            .join(known, "text_hash", "full")
         )
 
         def replaced(entity: Column) -> Column:

@@ -30,6 +30,45 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert replace_personal_data(docs, "other").where("doc_id = 1").first().text != got[1].text
 
 
+def test_personal_data_in_many_formats(spark):
+    # All names, numbers and addresses are made up for this test.
+    private = [
+        "555 123 4567", "020 7946 0958", "5551234567", "(020) 7946 0958", "+44 (0)20 7946 0958", "01 23 45 67 89", "030/1234567",
+        "98765 43210", "123-45-6789", "123 45 6789", "AB 12 34 56 C", "12345678Z", "123.456.789-09", "11010519491231002X",
+        "2345 6789 0123", "2001:db8::8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "2001:0db8:85a3:0000:0000:8a2e:0370:7334",
+    ]
+    plain = [
+        "on 01.02.2024 12:30 and 2024-01-02 10:30", "at 1700000000", "pi is 3.0123456789", "x[1::2] or std::abs",
+        "2001 2002 2003", "The White House", "1,234,567,890 people", "Hotel 12 34",
+    ]
+    texts = [f"It is {v}, they said." for v in private] + plain + ["Phone: 612 345 678.", "Mr. White"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert [r.text for r in got if r.n_replaced != 1] == plain
+    for value, row in zip(private, got, strict=False):
+        assert value not in row.text and row.text.startswith("It is ") and row.text.endswith(", they said.")
+        shape = [c if not c.isalnum() else "" for c in value]
+        assert [c if not c.isalnum() else "" for c in row.text[6:-11]][:len(shape)] == shape
+
+
+def test_names_without_gendered_titles(spark):
+    # All names are made up for this test.
+    texts = [
+        "Mr. Zuber", "Dr. Adam Zuber", "We met Adam Zuber. Zuber left.", "We met Ottilwin Zuber.", "Prof. Dr. Kim B. Orlow",
+        "Herr Dr. Zuber", "Dr. A. Zuber", "We met Kim Orlow.", "We met Emma Vandorf.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    family, given = got[0].removeprefix("Mr. "), got[1].split()[1]
+    kim, orlow = got[4].split()[2], got[4].split()[4]
+    assert not {"Zuber", "Adam", "Kim", "Orlow"} & {family, given, kim, orlow}
+    assert got[:8] == [
+        f"Mr. {family}", f"Dr. {given} {family}", f"We met {given} {family}. {family} left.", f"We met Ottilwin {family}.",
+        f"Prof. Dr. {kim} B. {orlow}", f"Herr Dr. {family}", f"Dr. A. {family}", f"We met {kim} {orlow}.",
+    ]
+    assert "Emma" not in got[8] and "Vandorf" not in got[8]
+
+
 def test_many_names_stay_distinct(spark):
     docs = spark.range(6000).select(F.format_string("Mr. A%s", F.translate(F.col("id").cast("string"), "0123456789", "bcdefghijk")).alias("text"))
     assert replace_personal_data(docs, "k").select("text").distinct().count() == 6000
