@@ -164,6 +164,28 @@ def _reachable(a: str, b: str, percent: int):
     )
 
 
+def _block_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """(token, block, other): the pairs of blocks of each list that can hold sets similar enough.
+
+    A block has the entries of about one size and position; its extremes bound them all.
+    """
+    blocks = lists.groupBy("token", "block").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("position")).alias("left")
+    )
+    a, b = blocks.alias("a"), blocks.alias("b")
+    return a.join(b, F.col("a.token") == F.col("b.token")).where(
+        (100 * F.col("a.most") >= percent * F.col("b.least"))
+        & (100 * F.col("b.most") >= percent * F.col("a.least"))
+        & ((100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.least") + F.col("b.least")))
+    ).select("a.token", "a.block", F.col("b.block").alias("other"))
+
+
+def _in_blocks(lists: DataFrame) -> DataFrame:
+    """Number the block of each entry: sizes within a fifth of each other, positions within a sixteenth of the size."""
+    level = F.floor(F.log("size") / F.log(F.lit(1.2)))
+    return lists.withColumn("block", (16 * level + F.least(F.floor(16 * F.col("position") / F.col("size")), F.lit(15))).cast("int"))
+
+
 def _plausible(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Drop pairs whose bin counts show that they share too little: sets share at most the smaller count of each bin."""
 
@@ -247,15 +269,16 @@ def similar_groups(
         )
         split = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         known = first.select(F.col("a").alias("key"), F.col("b").alias("centre"), "distance")
-        open_lists = stage(
+        open_lists = stage(_in_blocks(
             placed.join(split.select("token"), "token")
             .join(central.select("token", F.col("c.key").alias("centre")), "token")
             .join(known, ["key", "centre"], "left")
             .withColumn("distance", F.when(F.col("key") == F.col("centre"), 0.0).otherwise(F.col("distance")))
-        )
+        ))
         apart = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")), F.lit(0.0))
         rest = (
-            open_lists.alias("x").join(open_lists.alias("y"), F.col("x.token") == F.col("y.token"))
+            open_lists.join(_block_pairs(open_lists, percent), ["token", "block"]).alias("x")
+            .join(open_lists.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.other") == F.col("y.block")))
             .where((F.col("x.root") < F.col("y.root")) & _reachable("x", "y", percent))
             .where(apart <= 1 - percent / 100 + 1e-9)
             .select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))

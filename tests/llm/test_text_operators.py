@@ -14,7 +14,7 @@ from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import fit_quality, judge_quality, keep_good
 from feedlake.llm.repeats import cut_repeats, remove_repeats
 from feedlake.llm.segments import Lattice, decode_pieces, encode_pieces
-from feedlake.llm.similar import one_per_group, similar_groups
+from feedlake.llm.similar import _block_pairs, _in_blocks, one_per_group, similar_groups
 from feedlake.llm.tokens import default_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,6 +39,18 @@ def test_groups_match_comparing_all_pairs(documents, texts):
     assert got == _groups(texts)
 
 
+def test_blocks_out_of_reach_are_not_paired(spark):
+    entries = [(1, size, at) for size in range(5, 400, 3) for at in range(0, size // 5 + 1, 2)]
+    lists = _in_blocks(spark.createDataFrame(entries, "token long, size int, position int"))
+    block = {(r["size"], r.position): r.block for r in lists.collect()}
+    paired = {(r.block, r.other) for r in _block_pairs(lists, 80).collect()}
+    for _, a, at_a in entries[::7]:
+        for _, b, at_b in entries[::5]:
+            if 5 * a >= 4 * b and 5 * b >= 4 * a and 180 * min(a - at_a, b - at_b) >= 80 * (a + b):
+                assert (block[a, at_a], block[b, at_b]) in paired
+    assert len(paired) < len(set(block.values())) ** 2 / 4
+
+
 def test_one_document_of_each_group_stays(documents, texts):
     kept = one_per_group(documents)
     assert kept.columns == documents.columns
