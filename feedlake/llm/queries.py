@@ -49,9 +49,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """The two best piece segmentations of every document: size, score, checksum, and whether they spell the text."""
+    """The eight best piece segmentations of every document: size, score, checksum, and whether they spell the text."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    spelled = decode_pieces(encode_pieces(documents, n=2).withColumn("n_pieces", F.size("ids").cast("long")).withColumn(
+    spelled = decode_pieces(encode_pieces(documents, n=8).withColumn("n_pieces", F.size("ids").cast("long")).withColumn(
         "ids_hash", F.xxhash64("ids")
     ))
     return spelled.select("doc_id", "rank", "n_pieces", "score", "ids_hash", F.sha2("text", 256).alias("text_sha256"))

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from feedlake.llm.language import fit_languages, identify_language
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import fit_quality, judge_quality, keep_good
+from feedlake.llm.queries import best_segmentations
 from feedlake.llm.repeats import cut_repeats, remove_repeats
 from feedlake.llm.segments import Lattice, decode_pieces, encode_pieces
 from feedlake.llm.similar import _block_pairs, _in_blocks, one_per_group, similar_groups
@@ -112,6 +113,16 @@ def test_pieces_spell_the_text_again(documents, texts):
     assert all(s == sorted(s, reverse=True) for s in scores.values())
 
 
+def test_documents_have_eight_best_segmentations(spark, sf0001):
+    found = defaultdict(list)
+    for r in best_segmentations(spark, sf0001).orderBy("doc_id", "rank").collect():
+        found[r.doc_id].append(r)
+    assert max(map(len, found.values())) == 8
+    for rows in found.values():
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+        assert len({r.ids_hash for r in rows}) == len(rows) and len({r.text_sha256 for r in rows}) == 1
+
+
 def test_languages_of_held_out_texts(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("held", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     found = identify_language(docs, fit_languages(docs.where("not held"))).join(docs, "doc_id").where("held and lang is not null")
