@@ -32,8 +32,8 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/feedlake/{name}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(df: DataFrame, location: str) -> DataFrame:
-    df.write.parquet(location)
+def _write_and_read(df: DataFrame, location: str, *partition: str) -> DataFrame:
+    df.write.partitionBy(*partition).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
@@ -51,15 +51,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a ``materialize`` whose tables are deleted when the block ends.
 
+    It also takes the names of columns to partition the table by.
+
     What the block returns to its caller must not read those tables any more:
     pass it through the plain ``materialize`` first.
     """
     root = scratch_root(spark, "staging")
     try:
-        yield lambda df: _write_and_read(df, f"{root}/{uuid.uuid4().hex}")
+        yield lambda df, *partition: _write_and_read(df, f"{root}/{uuid.uuid4().hex}", *partition)
     finally:
         location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
         location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
