@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.llm.alignment import alignment_summary
+from feedlake.llm.clusters import cluster_vectors
+from feedlake.llm.exact import exact_copies
 from feedlake.llm.language import fit_languages, identify_language
 from feedlake.llm.neighbours import nearest_neighbours
 from feedlake.llm.ordering import write_training_order
@@ -89,3 +92,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return judge_quality(documents, fit_quality(documents, read_table(spark, folder, "labels")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after five rounds around forty centroids."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it is the one that stays."""
+    return exact_copies(read_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return alignment_summary(read_table(spark, folder, "documents"))
