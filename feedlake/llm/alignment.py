@@ -34,10 +34,9 @@ from feedlake.llm.words import BYTE_VALUES, Texts, chunks, span_hash
 from feedlake.sources.workspace import materialize, staging
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CHUNK_BYTES = 2 << 20
 SPAN_BYTES = 1024
-CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 250
+CACHE_PARTS = 300_000
+TOGETHER = 500
 _ROWS = 1000
 _SPACE = 0x20
 
@@ -104,13 +103,15 @@ def possible_pairs(spelled_a: list[bytes], spelled_b: list[bytes]) -> np.ndarray
     return np.unique(np.array(pairs, np.int64))
 
 
-def _flat(lists: list[np.ndarray], part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists of consecutive parts joined, and the length of each part's list."""
-    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    size = lengths[part]
-    begin = (np.cumsum(lengths) - lengths)[part] - np.cumsum(size) + size
-    joined = np.concatenate(lists) if lists else np.zeros(0, np.int32)
-    return joined[np.repeat(begin, size) + np.arange(size.sum())], size
+def _ends_in_space(part: bytes) -> bool:
+    if part[-1] < 0x80:
+        return part[-1] <= _SPACE
+    return part[-4:].decode("utf-8", "ignore")[-1:].isspace()
+
+
+def _spread(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``size`` values from each ``start``, joined."""
+    return values[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
 def lockstep_links(ends_a: np.ndarray, ends_b: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,28 +152,66 @@ class Aligned(NamedTuple):
     n_links: np.ndarray
 
 
+class PartTokens:
+    """The ids of distinct parts in one vocabulary, one after the other."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], spelled: list[bytes]):
+        self._encode, self.spelled = encode, spelled
+        self.bytes_of = np.array([len(token) for token in spelled], np.int64)
+        self.clear()
+
+    def clear(self) -> None:
+        self.ids, self.start, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, lots: list[list[bytes]]) -> np.ndarray:
+        """Encode each lot of parts as one text and store the ids by part; returns which lots they spell byte for byte."""
+        same, ids, size = [], [self.ids], [self.size]
+        for lot, found in zip(lots, self._encode([b"".join(lot).decode("utf-8", "replace") for lot in lots]), strict=True):
+            same.append(b"".join([self.spelled[i] for i in found]) == b"".join(lot))
+            found = np.array(found if same[-1] else [], np.int32)
+            ends = np.searchsorted(np.cumsum(self.bytes_of[found]), np.cumsum([len(part) for part in lot]), "right")
+            ids.append(found)
+            size.append(np.diff(ends, prepend=0))
+        self.ids, self.size = np.concatenate(ids), np.concatenate(size)
+        self.start = np.cumsum(self.size) - self.size
+        return np.array(same, bool)
+
+
 class Aligner:
-    """Tokenizes and aligns chunks of texts; keeps the tokens of distinct parts within a byte limit."""
+    """Tokenizes and aligns chunks of texts; keeps the tokens of a bounded number of distinct parts."""
 
     def __init__(self, vocabulary_a: str, vocabulary_b: str):
-        self._a, spelled_a = _byte_level(vocabulary_a)
-        self._b, spelled_b = _pieces(vocabulary_b)
-        self.spelled = spelled_a, spelled_b
-        self._size_a, self._size_b = (np.array([len(token) for token in tokens], np.int64) for tokens in self.spelled)
-        self._known: dict[int, tuple[np.ndarray, np.ndarray, bool]] = {}
-        self._held = 0
-
-    def _encode(self, hashes: list[int], parts: list[bytes]) -> None:
-        """Store both vocabularies' ids of each part, and whether both spell it."""
-        spelled_a, spelled_b = self.spelled
-        texts = [part.decode("utf-8", "replace") for part in parts]
-        found_a = self._a.encode_batch_fast(texts, add_special_tokens=False)
-        found_b = self._b.encode([text[1:] for text in texts], num_threads=1)  # it puts the space back
-        for h, part, a, b in zip(hashes, parts, found_a, found_b, strict=True):
-            a = a.ids
-            same = b"".join([spelled_a[i] for i in a]) == part == b"".join([spelled_b[i] for i in b])
-            self._known[h] = np.array(a, np.int32), np.array(b, np.int32), same
-            self._held += _ENTRY_BYTES + 4 * (len(a) + len(b))
+        byte_level, spelled_a = _byte_level(vocabulary_a)
+        pieces, spelled_b = _pieces(vocabulary_b)
+        self._a = PartTokens(lambda texts: [x.ids for x in byte_level.encode_batch_fast(texts, add_special_tokens=False)], spelled_a)
+        # Every part begins with a space, which this encoder puts there itself.
+        self._b = PartTokens(lambda texts: pieces.encode([text[1:] for text in texts], num_threads=1), spelled_b)
+        self._place: dict[int, int] = {}
+        self._same = np.zeros(0, bool)
+
+    def _add(self, hashes: list[int], parts: list[bytes], together: int) -> None:
+        """Encode new parts, many at a time; those of a lot that isn't spelled alike are tried again alone."""
+        lots = [parts[i:i + together] for i in range(0, len(parts), together)]
+        same = np.repeat(self._a.add(lots) & self._b.add(lots), [len(lot) for lot in lots]) if lots else np.zeros(0, bool)
+        self._place.update(zip(hashes, range(len(self._same), len(self._same) + len(parts)), strict=True))
+        self._same = np.append(self._same, same)
+        if together > 1 and not same.all():
+            odd = np.flatnonzero(~same).tolist()
+            self._add([hashes[i] for i in odd], [parts[i] for i in odd], together=1)
+
+    def _places(self, hashes: list[int], part: Callable[[int], bytes]) -> np.ndarray:
+        if len(self._same) > CACHE_PARTS:
+            self._place.clear()
+            self._same = self._same[:0]
+            self._a.clear()
+            self._b.clear()
+        new = [(h, part(i)) for i, h in enumerate(hashes) if h not in self._place]
+        # White space at the end of a text would run on into the next part.
+        last = [_ends_in_space(p) for _, p in new]
+        for together in (TOGETHER, 1):
+            own = [x for x, alone in zip(new, last, strict=True) if alone == (together == 1)]
+            self._add([h for h, _ in own], [p for _, p in own], together)
+        return np.array([self._place[h] for h in hashes], np.int64)
 
     def align(self, texts: Texts) -> Aligned:
         """Align a chunk.  A text that is empty, or that the two vocabularies don't spell alike, has no tokens."""
@@ -188,21 +227,14 @@ class Aligner:
         part, hashes = pd.factorize(span_hash(BYTE_VALUES[data], start, end))
         one = np.empty(len(hashes), np.int64)
         one[part[::-1]] = np.arange(len(part))[::-1]
-        if self._held > CACHE_BYTES:
-            self._known.clear()
-            self._held = 0
-        raw, hashes = data.tobytes(), hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self._known]
-        self._encode([hashes[i] for i in new], [raw[start[one[i]]:end[one[i]]] for i in new])
-        known = [self._known[h] for h in hashes]
-
+        raw = data.tobytes()
+        place = self._places(hashes.tolist(), lambda i: raw[start[one[i]]:end[one[i]]])[part]
         row = np.searchsorted(offsets, start, "right") - 1
-        odd = np.bincount(row, ~np.array([k[2] for k in known], bool)[part], minlength=n) > 0
-        part, row = part[~odd[row]], row[~odd[row]]
-        ids_a, size_a = _flat([k[0] for k in known], part)
-        ids_b, size_b = _flat([k[1] for k in known], part)
-        n_a, n_b = (np.bincount(row, size, minlength=n).astype(np.int64) for size in (size_a, size_b))
-        ends_a, ends_b = np.cumsum(self._size_a[ids_a]), np.cumsum(self._size_b[ids_b])
+        odd = np.bincount(row, ~self._same[place], minlength=n) > 0
+        place, row = place[~odd[row]], row[~odd[row]]
+        ids_a, ids_b = (_spread(own.ids, own.start[place], own.size[place]) for own in (self._a, self._b))
+        n_a, n_b = (np.bincount(row, own.size[place], minlength=n).astype(np.int64) for own in (self._a, self._b))
+        ends_a, ends_b = np.cumsum(self._a.bytes_of[ids_a]), np.cumsum(self._b.bytes_of[ids_b])
         total = int(ends_a[-1]) if len(ends_a) else 0
         link_a, link_b = lockstep_links(ends_a, ends_b, np.append(np.arange(0, total, SPAN_BYTES), total))
         n_links = np.bincount(np.searchsorted(np.cumsum(n_a), link_a, "right"), minlength=n)
@@ -219,7 +251,7 @@ def _each(vocabularies: tuple[str, str], shape: Callable[[pa.Array, Aligned], pa
     def run(batches: Batches) -> Batches:
         aligner = Aligner(*vocabularies)
         for batch in batches:
-            for texts in chunks(batch.column(1), CHUNK_BYTES):
+            for texts in chunks(batch.column(1)):
                 yield shape(batch.column(0).slice(texts.first, len(texts.offsets) - 1), aligner.align(texts))
 
     return run
