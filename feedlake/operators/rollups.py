@@ -57,6 +57,19 @@ def engagement_by(popular: DataFrame, dim: str) -> DataFrame:
     )
 
 
+def merged_rollup(parts: DataFrame) -> DataFrame:
+    """The monthly rollup of rows whose rollups by day, or by any other split, are ``parts``.
+
+    Sums add up and largest scores compare; parts carry the rollup's own columns.
+    """
+    values = [c for c in parts.columns if c.startswith("total_") and c != "total_gilds" or c == "score"]
+    keys = [c for c in parts.columns if c not in values and c != "total_gilds"]
+    out = parts.groupBy(*keys).agg(*[(F.max(c) if c == "score" else _long_sum(c)).alias(c) for c in values])
+    if "total_gilds" in parts.columns:
+        out = out.withColumn("total_gilds", row_total(*[dst for _, dst in GILD_SUMS]))
+    return out.select(*parts.columns)
+
+
 def engagement_by_author(popular: DataFrame) -> DataFrame:
     """Gold ``popular/top_authors``: monthly engagement per author."""
     return engagement_by(popular, "author")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.columns import landing_key
+from feedlake.operators import ranking, rollups
 from feedlake.operators.listings import bronze_posts, landing_lines, quarantine_rows, valid_listings
-from feedlake.plans.gold import refresh_gold
+from feedlake.plans.gold import apply_run_dates, gold_table, has_gold, refresh_gold, update_gold
 from feedlake.plans.silver import DERIVATIONS
 from feedlake.schemas import SILVER_SCHEMAS
 from feedlake.sources import lake
@@ -77,9 +78,7 @@ def derive_silver(spark: SparkSession, root: str, run_dates: Iterable[_dt.date],
     bronze = lake.scan_snapshot(spark, root, [_dateid(d) for d in run_dates], fmt)
 
     def write(table: str) -> None:
-        rows = DERIVATIONS[table](bronze)
-        sort = [F.col("gild_gold").desc()] if table == "gildings" else None
-        lake.append_partitioned(rows, root, table, run_dates, replace=True, fmt=fmt, sort_within=sort)
+        lake.append_partitioned(DERIVATIONS[table](bronze), root, table, run_dates, fmt=fmt)
 
     # The three derivations read the same bronze days and write different
     # tables: independent jobs, submitted together.
@@ -87,29 +86,20 @@ def derive_silver(spark: SparkSession, root: str, run_dates: Iterable[_dt.date],
         list(pool.map(write, SILVER_TABLES))
 
 
-def _by_day(df: DataFrame, day_col: str, key: str, files_per_day: int) -> DataFrame:
-    """Shuffle rows so each day is written by ``files_per_day`` tasks.
-
-    Without it every task writes a file for every day it holds; the salt on
-    ``key`` keeps a large day spread over several tasks.
-    """
-    return df.repartition(F.col(day_col), F.pmod(F.xxhash64(key), F.lit(files_per_day)))
-
-
-def seed_silver(spark: SparkSession, root: str, history: dict[str, DataFrame], files_per_day: int = 1) -> None:
+def seed_silver(root: str, history: dict[str, DataFrame], fmt: str = "parquet") -> None:
     """Import existing silver history tables into a lake root (partitioned by date)."""
     for table, df in history.items():
-        df = _by_day(df.select(*SILVER_SCHEMAS[table].names), "created_date", "post_id", files_per_day)
-        df.write.mode("overwrite").partitionBy("created_date").parquet(lake.silver_path(root, table))
+        rows = lake.laid_out(df.select(*SILVER_SCHEMAS[table].names), "created_date", lake.stored_order(table))
+        rows.write.format(fmt).mode("overwrite").partitionBy("created_date").save(lake.silver_path(root, table))
 
 
-def seed_bronze(spark: SparkSession, root: str, bronze: DataFrame, files_per_day: int = 1) -> None:
+def seed_bronze(root: str, bronze: DataFrame, fmt: str = "parquet") -> None:
     """Import existing bronze snapshots into a lake root (partitioned by run date)."""
-    df = _by_day(bronze.select(*lake.BRONZE.names), "dateid", "id", files_per_day)
-    df.write.mode("overwrite").partitionBy("dateid").parquet(lake.bronze_path(root))
+    rows = lake.laid_out(bronze.select(*lake.BRONZE.names), "dateid")
+    rows.write.format(fmt).mode("overwrite").partitionBy("dateid").save(lake.bronze_path(root))
 
 
-def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date]) -> DataFrame:
+def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date], fmt: str = "parquet") -> DataFrame:
     """Rows per run date of bronze and the three silver tables (0 when none).
 
     The report is computed now, not lazily, so it stays valid when the
@@ -118,14 +108,14 @@ def day_counts(spark: SparkSession, root: str, run_dates: Iterable[_dt.date]) ->
     run_dates = list(run_dates)
     dates = spark.createDataFrame([(d,) for d in run_dates], "run_date date")
     parts = [
-        lake.scan_snapshot(spark, root, [_dateid(d) for d in run_dates])
+        lake.scan_snapshot(spark, root, [_dateid(d) for d in run_dates], fmt)
         .groupBy(F.to_date("dateid", "yyyyMMdd").alias("run_date"))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("table_name", F.lit("bronze"))
     ]
     for table in SILVER_TABLES:
         parts.append(
-            lake.scan_history(spark, root, table, dates=run_dates)
+            lake.scan_history(spark, root, table, fmt, run_dates)
             .groupBy(F.col("created_date").alias("run_date"))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .withColumn("table_name", F.lit(f"silver_{table}"))
@@ -156,8 +146,8 @@ def daily_refresh(
     """Take one run date from landing to gold and report the rows written.
 
     Validates and lands the date's fetches, writes its bronze snapshot,
-    replaces its partition in the three silver tables, then overwrites the
-    six gold tables.  Fails before any write when the date has no fetch.
+    replaces its partition in the three silver tables, then brings the six
+    gold tables up to date.  Fails before any write when the date has no fetch.
     Running a date twice leaves every table unchanged.
     """
     d = run_date or latest_run_date(pages)
@@ -167,8 +157,10 @@ def daily_refresh(
     land_listings(day, root, [d])
     ingest_bronze(spark, root, [d], fmt)
     derive_silver(spark, root, [d], fmt)
-    gold = refresh_gold(spark, root, fmt=fmt).withColumnRenamed("gold_table", "table_name")
-    written = day_counts(spark, root, [d]).select("table_name", "row_count")
+    # Only the first run reads the whole silver history.
+    gold = update_gold(spark, root, [d], fmt) if has_gold(spark, root) else refresh_gold(spark, root, fmt=fmt)
+    gold = gold.select(F.col("gold_table").alias("table_name"), "row_count")
+    written = day_counts(spark, root, [d], fmt).select("table_name", "row_count")
     return written.unionByName(gold)
 
 
@@ -218,7 +210,7 @@ def backfill_landing(
         derive_silver(spark, root, batch, fmt)
         spark.createDataFrame([(d, *fetched[d]) for d in batch], PROGRESS).write.mode("append").parquet(_done_path(root))
     refresh_gold(spark, root, fmt=fmt)
-    return day_counts(spark, root, all_dates)
+    return day_counts(spark, root, all_dates, fmt)
 
 
 def replay_run_date(spark: SparkSession, root: str, dateid: str, times: int = 2, fmt: str = "parquet") -> DataFrame:
@@ -233,14 +225,50 @@ def replay_run_date(spark: SparkSession, root: str, dateid: str, times: int = 2,
     return lake.scan_history(spark, root, "popular", fmt, dates=[d])
 
 
+def incremental_gold(spark: SparkSession, root: str, dateids: Iterable[str], fmt: str = "parquet") -> DataFrame:
+    """Derive bronze run dates into silver one by one, with gold following each.
+
+    Returns, per run date and gold table, how many rows the date added,
+    changed and removed, and the table's size afterwards.
+    """
+    dates = [_dt.datetime.strptime(d, "%Y%m%d").date() for d in dateids]
+    return apply_run_dates(spark, root, dates, lambda d: derive_silver(spark, root, [d], fmt), fmt)
+
+
+def catch_up(
+    spark: SparkSession, root: str, pages: DataFrame, snapshots: DataFrame, fmt: str = "parquet"
+) -> DataFrame:
+    """Bring the lake up to date from waiting bronze snapshots and landing pages; return both top-five reports.
+
+    Fetched pages give a run date's bronze rows, also where a snapshot holds the
+    same date.  Every processed date replaces its silver rows, even if it has
+    none, and gold follows once at the end.
+    """
+    fetched = sorted(r[0] for r in pages.select("run_date").distinct().collect())
+    captured = sorted(r[0] for r in snapshots.select("dateid").distinct().collect())
+    waiting = [d for d in captured if d not in {_dateid(f) for f in fetched}]
+    lake.write_snapshot(snapshots.where(F.col("dateid").isin(waiting)), root, waiting, fmt)
+    ingest_pages(spark, root, pages, fetched, fmt)
+    derive_silver(spark, root, sorted([*fetched, *(_dt.datetime.strptime(d, "%Y%m%d").date() for d in waiting)]), fmt)
+    refresh_gold(spark, root, fmt=fmt)
+    gilds = ranking.top_subreddits_by_gilds(rollups.subreddit_gild_totals(gold_table(spark, root, "gildings_top_subreddits", fmt)))
+    month_scores = rollups.author_month_score(gold_table(spark, root, "awardings_top_authors", fmt))
+    scores = ranking.top_authors_by_score(rollups.author_score_totals(month_scores))
+    rows = [("subreddits_by_gilds", i, r.subreddit, r.total_gilds) for i, r in enumerate(gilds.collect(), 1)]
+    rows += [("authors_by_score", i, r.author, r.score) for i, r in enumerate(scores.collect(), 1)]
+    return spark.createDataFrame(rows, "report string, rank int, name string, value long")
+
+
 def latest_dateid(bronze: DataFrame) -> str:
     return bronze.agg(F.max("dateid")).first()[0]
 
 
 __all__ = [
     "backfill_landing",
+    "catch_up",
     "daily_refresh",
     "derive_silver",
+    "incremental_gold",
     "ingest_bronze",
     "land_listings",
     "replay_run_date",

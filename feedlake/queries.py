@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import distribution, graph, history, listings, model, quality, ranking, reshape, rollups, text
-from feedlake.plans import daily, gold, silver, state
+from feedlake.plans import daily, gold, silver, state, upkeep
 from feedlake.sources import lake
 from feedlake.sources.tables import read_table, stream_source
 from feedlake.sources.workspace import scratch_root
@@ -282,14 +282,17 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return lake.scan_snapshot(spark, root)
 
 
+def _dateids(bronze: DataFrame) -> list[str]:
+    return sorted(r[0] for r in bronze.select("dateid").distinct().collect())
+
+
 def _silver_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Derive one silver table from the bronze snapshots, store it partitioned
     by run date (gildings files ordered by gold gilds) and return it."""
     bronze = _t(spark, folder, "post_snapshots")
     root = scratch_root(spark, f"silver_{table}")
     dates = sorted(r[0] for r in bronze.select(F.to_date("dateid", "yyyyMMdd")).distinct().collect())
-    sort = [F.col("gild_gold").desc()] if table == "gildings" else None
-    lake.append_partitioned(silver.DERIVATIONS[table](bronze), root, table, dates, sort_within=sort)
+    lake.append_partitioned(silver.DERIVATIONS[table](bronze), root, table, dates)
     return lake.scan_history(spark, root, table)
 
 
@@ -319,7 +322,7 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 def _seeded_lake(spark: SparkSession, folder: str, name: str) -> str:
     s = _silver_tables(spark, folder)
     root = scratch_root(spark, name)
-    daily.seed_silver(spark, root, {"popular": s["post_history"], "gildings": s["gild_history"],
+    daily.seed_silver(root, {"popular": s["post_history"], "gildings": s["gild_history"],
                                     "awardings": s["award_history"]})
     return root
 
@@ -340,10 +343,45 @@ def replay_run_date(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the latest bronze run date twice into a lake holding the silver history."""
     bronze = _t(spark, folder, "post_snapshots")
     root = _seeded_lake(spark, folder, "replay")
-    daily.seed_bronze(spark, root, bronze)
+    daily.seed_bronze(root, bronze)
     return daily.replay_run_date(spark, root, daily.latest_dateid(bronze))
 
 
+def incremental_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every bronze run date to a lake holding the silver history and gold; return what each changed in gold."""
+    bronze = _t(spark, folder, "post_snapshots")
+    root = _seeded_lake(spark, folder, "incremental_gold")
+    daily.seed_bronze(root, bronze)
+    gold.refresh_gold(spark, root)
+    return daily.incremental_gold(spark, root, _dateids(bronze))
+
+
+def compact_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a lake whose silver history was appended in many small files; return rows and files per run date."""
+    root = scratch_root(spark, "compact_silver")
+    for table, name in upkeep.SILVER_NAMES.items():
+        _t(spark, folder, name).repartition(4).write.partitionBy("created_date").parquet(lake.silver_path(root, table))
+    return upkeep.compact_silver(spark, root)
+
+
+def repair_rerun_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo repeated appends in a lake holding the silver history; return what was removed per run date."""
+    return upkeep.repair_reruns(spark, _seeded_lake(spark, folder, "repair_reruns"))
+
+
+def scrub_deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove deleted posts' authors and texts from a lake holding bronze and silver; return the rows changed."""
+    root = _seeded_lake(spark, folder, "scrub_deleted")
+    daily.seed_bronze(root, _t(spark, folder, "post_snapshots"))
+    return upkeep.scrub_deleted(spark, root)
+
+
+def lake_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Process every waiting snapshot and landing page into a lake holding the silver history; return both reports."""
+    root = _seeded_lake(spark, folder, "catch_up")
+    return daily.catch_up(spark, root, _t(spark, folder, "listing_pages"), _t(spark, folder, "post_snapshots"))
+
+
 def upsert_post_state(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the silver days of the bronze snapshots into the post state."""
     root = scratch_root(spark, "post_state")

@@ -7,25 +7,30 @@ Layout under ``root``::
     bronze/dateid=<yyyyMMdd>/        one post element per row
     silver/{popular,gildings,awardings}/created_date=<date>/
     gold/{popular,gildings,awardings}/top_{authors,subreddits}/
+    gold_parts/                      partial rollups by day and month
+    _rewrite/, _state/               copies of unfinished rewrites, progress records
 
 Writes replace whole partitions, so re-running a day never duplicates it.
 A single partition is replaced by a static ``INSERT OVERWRITE ... PARTITION``.
 Several are replaced by Spark's dynamic partition overwrite in one job;
 requested partitions that received no rows (their files are unchanged) are
 then cleared with a static overwrite of no rows, so a day whose new batch is
-empty loses its old rows as well.  The batch is computed once, by the write.  Parquet is the default format;
-``fmt="delta"`` uses ``replaceWhere`` instead and needs Delta on the
-classpath (not exercised by the tests).
+empty loses its old rows as well.  The batch is computed once, by the write.
+
+Every partitioned write shuffles rows by partition first (``laid_out``), so the
+files of a run date follow its size, not the number of tasks, and a large date
+is still written by many.  ``fmt`` is one of Spark's own columnar file formats.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +46,14 @@ GOLD_TABLES = {
 }
 
 LANDING_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("object_key", T.StringType())])
+
+
+class FileInfo(NamedTuple):
+    name: str
+    size: int
+    modified: int
+
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -94,41 +107,52 @@ def exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(hpath)
 
 
+def laid_out(df: DataFrame, part_col: str, order: list[Column] | None = None) -> DataFrame:
+    """Shuffle rows for a write partitioned by ``part_col``.
+
+    Without an order, adaptive execution joins small partitions and splits
+    large ones to its target size.  With one, tasks take consecutive ranges of
+    the order, so that it holds within each file and across a partition's
+    files by name; rows that tie in it spread over tasks by their hash.
+    """
+    if not order:
+        return df.hint("rebalance", part_col)
+    rest = F.xxhash64(*[c for c in df.columns if c != part_col])
+    return df.repartitionByRange(part_col, *order, rest).sortWithinPartitions(part_col, *order)
+
+
 def replace_partitions(
     df: DataFrame,
     location: str,
     part_col: str,
     values: Iterable[object],
     fmt: str = "parquet",
-    sort_within: list | None = None,
+    order: list[Column] | None = None,
+    layout: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Make the ``part_col = v`` partitions of a table hold exactly ``df``'s rows.
 
     ``values`` lists every partition the batch stands for, including those for
-    which ``df`` has no row.  Other partitions are untouched.
+    which ``df`` has no row.  Other partitions are untouched.  ``layout``
+    replaces the usual shuffle before the write.
     """
     spark = df.sparkSession
     values = list(values)
-    ordered = df.select(*[c for c in df.columns if c != part_col], part_col)
-    if fmt == "delta":
-        (
-            ordered.write.format("delta")
-            .mode("overwrite")
-            .option("replaceWhere", " OR ".join(f"{part_col} = {_sql_literal(v)}" for v in values) or "false")
-            .partitionBy(part_col)
-            .save(location)
-        )
+    if not values:
         return
+    layout = layout or (lambda rows: laid_out(rows, part_col, order))
+    ordered = df.select(*[c for c in df.columns if c != part_col], part_col)
     if len(values) == 1:
         # One partition: a static INSERT OVERWRITE replaces it in one job,
         # whether or not the batch has rows.
-        _insert_partition(spark, ordered, location, part_col, values[0], fmt, sort_within)
+        part_type = df.schema[part_col].dataType
+        rows = layout(ordered.where(F.col(part_col) == F.lit(values[0]).cast(part_type)))
+        _insert_partitions(spark, rows, location, part_col, values, fmt)
         return
     wanted = {str(v): v for v in values}
-    before = _partition_files(spark, location, part_col, wanted)
-    to_write = ordered.sortWithinPartitions(part_col, *sort_within) if sort_within else ordered
+    before = partition_files(spark, location, part_col, wanted)
     (
-        to_write.write.format(fmt)
+        layout(ordered).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
@@ -136,14 +160,16 @@ def replace_partitions(
     )
     # Every write names its files uniquely, so a requested partition whose
     # files are unchanged received no rows from this batch: clear it.
-    after = _partition_files(spark, location, part_col, wanted)
+    after = partition_files(spark, location, part_col, wanted)
     empty = [wanted[k] for k, files in before.items() if files and after.get(k) == files]
     if empty:
-        _clear_partitions(spark, ordered.schema, location, part_col, empty, fmt)
+        _insert_partitions(spark, ordered.where("false"), location, part_col, empty, fmt)
 
 
-def _partition_files(spark: SparkSession, location: str, part_col: str, wanted: dict) -> dict[str, frozenset]:
-    """File names of the requested partitions of a table (one listing per partition)."""
+def partition_files(
+    spark: SparkSession, location: str, part_col: str, wanted: Iterable[str] | None = None
+) -> dict[str, list[FileInfo]]:
+    """The data files of a table's partitions, or of the wanted ones only (one listing per partition)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(location)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -155,55 +181,26 @@ def _partition_files(spark: SparkSession, location: str, part_col: str, wanted:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             value = unquote(name[len(prefix):])
-            if value in wanted:
-                out[value] = frozenset(f.getPath().getName() for f in fs.listStatus(status.getPath()))
+            if wanted is None or value in wanted:
+                files = [FileInfo(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(status.getPath())]
+                out[value] = sorted(f for f in files if not f.name.startswith(("_", ".")))
     return out
 
 
-def _insert_partition(
-    spark: SparkSession, df: DataFrame, location: str, part_col: str, value: object, fmt: str, sort_within: list | None
-) -> None:
-    """Replace one partition with ``df``'s rows of that partition."""
+def _insert_partitions(spark: SparkSession, rows: DataFrame, location: str, part_col: str, values: list, fmt: str) -> None:
+    """Overwrite each given partition with ``rows``, whose partition column is left out."""
     name = f"feedlake_{uuid.uuid4().hex}"
-    view = f"{name}_rows"
-    data_cols = [f for f in df.schema.fields if f.name != part_col]
-    part_field = next(f for f in df.schema.fields if f.name == part_col)
-    rows = df.where(F.col(part_col) == F.lit(value).cast(part_field.dataType)).drop(part_col)
-    if sort_within:
-        rows = rows.sortWithinPartitions(*sort_within)
-    rows.createOrReplaceTempView(view)
-    spark.sql(
-        f"CREATE TABLE {name} ({_ddl(T.StructType(data_cols + [part_field]))}) USING {fmt} "
-        f"PARTITIONED BY (`{part_col}`) LOCATION '{location}'"
-    )
+    data_cols = [f for f in rows.schema.fields if f.name != part_col]
+    schema = _ddl(T.StructType([*data_cols, rows.schema[part_col]]))
+    rows.createOrReplaceTempView(f"{name}_rows")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt} PARTITIONED BY (`{part_col}`) LOCATION '{location}'")
     try:
         cols = ", ".join(f"`{f.name}`" for f in data_cols)
-        spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{part_col}` = {_sql_literal(value)}) SELECT {cols} FROM {view}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(view)
-
-
-def _clear_partitions(
-    spark: SparkSession, schema: T.StructType, location: str, part_col: str, values: list, fmt: str
-) -> None:
-    """Overwrite the given partitions with no rows (static partition overwrite)."""
-    name = f"feedlake_{uuid.uuid4().hex}"
-    data_cols = [f for f in schema.fields if f.name != part_col]
-    part_field = next(f for f in schema.fields if f.name == part_col)
-    spark.sql(
-        f"CREATE TABLE {name} ({_ddl(T.StructType(data_cols + [part_field]))}) USING {fmt} "
-        f"PARTITIONED BY (`{part_col}`) LOCATION '{location}'"
-    )
-    try:
-        select = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_cols)
-        for v in values:
-            spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION (`{part_col}` = {_sql_literal(v)}) "
-                f"SELECT {select} WHERE false"
-            )
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{part_col}` = {_sql_literal(value)}) SELECT {cols} FROM {name}_rows")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_rows")
 
 
 def write_landing(lines: DataFrame, root: str, object_keys: Iterable[str]) -> None:
@@ -243,10 +240,11 @@ def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def write_snapshot(bronze: DataFrame, root: str, dateids: Iterable[str], fmt: str = "parquet") -> None:
     """Replace the bronze snapshots of the given ``yyyyMMdd`` run dates."""
+    finish_rewrite(bronze.sparkSession, root, "bronze", fmt)
     replace_partitions(bronze.select(*BRONZE.names), bronze_path(root), "dateid", dateids, fmt)
 
 
-def _read_partitions(
+def read_partitions(
     spark: SparkSession, location: str, schema: T.StructType, part_col: str, values: Iterable[object] | None, fmt: str
 ) -> DataFrame:
     """Read a partitioned table, listing only the requested partitions' folders.
@@ -270,7 +268,16 @@ def _read_partitions(
 
 def scan_snapshot(spark: SparkSession, root: str, dateids: Iterable[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Bronze rows, optionally of some run dates only."""
-    return _read_partitions(spark, bronze_path(root), BRONZE, "dateid", dateids, fmt).select(*BRONZE.names)
+    return read_partitions(spark, bronze_path(root), BRONZE, "dateid", dateids, fmt).select(*BRONZE.names)
+
+
+#: Silver tables whose rows are stored in an order within each run date.
+STORED_ORDER = {"gildings": ["gild_gold"]}
+
+
+def stored_order(table: str) -> list[Column]:
+    """How a silver table's rows are ordered within a run date: gildings by gold gilds, highest first."""
+    return [F.col(c).desc() for c in STORED_ORDER.get(table, [])]
 
 
 def append_partitioned(
@@ -280,21 +287,19 @@ def append_partitioned(
     dates: Iterable[_dt.date],
     replace: bool = True,
     fmt: str = "parquet",
-    sort_within: list | None = None,
 ) -> None:
     """Add a batch to a silver table partitioned by ``created_date``.
 
     With ``replace`` (the default) the batch's dates are replaced, so reruns
     never duplicate rows; ``replace=False`` appends as-is.
     """
-    schema = SILVER_SCHEMAS[table]
-    df = df.select(*schema.names)
+    finish_rewrite(df.sparkSession, root, table, fmt)
+    df = df.select(*SILVER_SCHEMAS[table].names)
     location = silver_path(root, table)
     if replace:
-        replace_partitions(df, location, "created_date", dates, fmt, sort_within)
+        replace_partitions(df, location, "created_date", dates, fmt, stored_order(table))
         return
-    out = df.sortWithinPartitions("created_date", *sort_within) if sort_within else df
-    out.write.format(fmt).mode("append").partitionBy("created_date").save(location)
+    laid_out(df, "created_date", stored_order(table)).write.format(fmt).mode("append").partitionBy("created_date").save(location)
 
 
 def scan_history(
@@ -302,7 +307,53 @@ def scan_history(
 ) -> DataFrame:
     """A silver table, whole or of some run dates, columns in published order."""
     schema = SILVER_SCHEMAS[table]
-    return _read_partitions(spark, silver_path(root, table), schema, "created_date", dates, fmt).select(*schema.names)
+    return read_partitions(spark, silver_path(root, table), schema, "created_date", dates, fmt).select(*schema.names)
+
+
+def silver_files(
+    spark: SparkSession, root: str, table: str, dates: Iterable[_dt.date] | None = None
+) -> dict[_dt.date, list[FileInfo]]:
+    """The stored files of a silver table's run dates."""
+    wanted = None if dates is None else {str(d) for d in dates}
+    found = partition_files(spark, silver_path(root, table), "created_date", wanted)
+    return {_dt.date.fromisoformat(d): files for d, files in found.items() if files}
+
+
+def partitioned_table(root: str, table: str) -> tuple[str, T.StructType, str]:
+    """Location, schema and partition column of ``bronze`` or a silver table."""
+    if table == "bronze":
+        return bronze_path(root), BRONZE, "dateid"
+    return silver_path(root, table), SILVER_SCHEMAS[table], "created_date"
+
+
+def rewrite_days(
+    root: str, table: str, rows: DataFrame, fmt: str = "parquet", layout: Callable[[DataFrame], DataFrame] | None = None
+) -> list:
+    """Replace the run dates that ``rows`` holds, which may be read from the table itself; return them.
+
+    The rows are stored as a copy under ``_rewrite/`` first.  If the job stops
+    while it replaces the dates, the next write to the table finishes it.
+    """
+    _, schema, part_col = partitioned_table(root, table)
+    copy = laid_out(rows.select(*schema.names), part_col)
+    copy.write.format(fmt).mode("overwrite").save(path(root, "_rewrite", table))
+    return finish_rewrite(rows.sparkSession, root, table, fmt, layout)
+
+
+def finish_rewrite(
+    spark: SparkSession, root: str, table: str, fmt: str = "parquet", layout: Callable[[DataFrame], DataFrame] | None = None
+) -> list:
+    """Replace a table's run dates from the complete copy of a rewrite, if one is waiting; return them."""
+    location, schema, part_col = partitioned_table(root, table)
+    copy = path(root, "_rewrite", table)
+    if not exists(spark, f"{copy}/_SUCCESS"):
+        return []
+    rows = spark.read.format(fmt).schema(schema).load(copy)
+    days = sorted(r[0] for r in rows.select(part_col).distinct().collect())
+    if days:
+        replace_partitions(rows, location, part_col, days, fmt, stored_order(table), layout)
+        spark.createDataFrame([], schema).write.format(fmt).mode("overwrite").save(copy)
+    return days
 
 
 def overwrite_rollup(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> None:

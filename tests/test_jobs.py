@@ -35,7 +35,7 @@ def test_backfill_restart_equals_one_run(spark, sf0001, tmp_path):
 def test_replay_twice_equals_one_derivation(spark, sf0001, tmp_path):
     bronze = spark.read.parquet(f"{sf0001}/post_snapshots.parquet")
     root = str(tmp_path / "lake")
-    daily.seed_bronze(spark, root, bronze)
+    daily.seed_bronze(root, bronze)
     dateid = daily.latest_dateid(bronze)
     day = dt.datetime.strptime(dateid, "%Y%m%d").date()
     got = daily.replay_run_date(spark, root, dateid)
@@ -58,21 +58,27 @@ def test_upsert_is_idempotent_and_matches_latest_rows(spark, sf0001, tmp_path):
     assert not diff_rows(final, [tuple(r) for r in want.collect()])
 
 
-def test_gildings_files_are_ordered_by_gold(spark, sf0001, tmp_path):
-    import glob
-
+def test_gildings_are_ordered_by_gold_across_files(spark, sf0001, tmp_path):
     import pyarrow.parquet as pq
 
-    pages = spark.read.parquet(f"{sf0001}/listing_pages.parquet")
-    root = str(tmp_path / "lake")
-    daily.backfill_landing(spark, root, pages)
-    last = max(r[0] for r in pages.select("run_date").distinct().collect())
-    daily.daily_refresh(spark, root, pages, last)
-    files = glob.glob(f"{lake.silver_path(root, 'gildings')}/created_date=*/*.parquet")
-    assert files
-    for f in files:
-        gold = pq.read_table(f, columns=["gild_gold"]).column(0).to_pylist()
-        assert gold == sorted(gold, reverse=True), f
+    rows = spark.read.parquet(f"{sf0001}/gild_history.parquet").repartition(6)
+    days = sorted(r[0] for r in rows.select("created_date").distinct().collect())[:20]
+    rows = rows.where(F.col("created_date").isin(days))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():  # small files, as large days would have
+        spark.conf.set(k, v)
+    try:
+        lake.append_partitioned(rows, str(tmp_path), "gildings", days)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = lake.silver_files(spark, str(tmp_path), "gildings")
+    assert sorted(files) == days and max(map(len, files.values())) > 1
+    assert sum(map(len, files.values())) <= len(days) + 30
+    for d, own in files.items():
+        stored = [g for f in own for g in pq.read_table(tmp_path / f"silver/gildings/created_date={d}/{f.name}", columns=["gild_gold"])["gild_gold"].to_pylist()]
+        assert stored == sorted(stored, reverse=True), d
 
 
 def test_day_by_day_equals_one_multi_day_run(spark, sf0001, tmp_path):
