@@ -3,7 +3,6 @@ DataFrame built from built-in expressions, so it stays inside whole-stage
 code generation."""
 
 from feedlake.functions.columns import (
-    body_posts,
     cast_columns,
     date_key,
     empty_to_null,
@@ -15,7 +14,6 @@ from feedlake.functions.columns import (
 )
 
 __all__ = [
-    "body_posts",
     "cast_columns",
     "date_key",
     "empty_to_null",

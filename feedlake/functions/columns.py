@@ -87,19 +87,30 @@ def row_total(*cols: Column | str) -> Column:
     return out
 
 
-def _parsed(body: Column) -> Column:
-    """The one JSON value that a text holds, or NULL.
+def parsed_body(body: Column | str) -> Column:
+    """A response body as the first of two elements of a VARIANT array; NULL if it is no JSON.
 
-    The parser ignores what follows a value, so the text is parsed as the
-    first of two array elements: anything left over breaks the array.
+    The parser ignores what follows a value, so anything left over must break
+    the array.  An object that repeats a key doesn't parse: which value counts
+    would be open.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    alone = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+    body = F.col(body) if isinstance(body, str) else body
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
 
 
-def _children(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, "$.data.children", "array<variant>")
+def parsed_status(parsed: Column) -> Column:
+    """Classify a ``parsed_body``; see ``listing_status``."""
+    alone = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 2
+    return (
+        F.when(parsed.isNull() | ~alone, F.lit(MALFORMED))
+        .when(parsed_posts(parsed).isNull(), F.lit(NOT_LISTING))
+        .otherwise(F.lit(VALID))
+    )
+
+
+def parsed_posts(parsed: Column) -> Column:
+    """The elements of ``data.children`` of a ``parsed_body`` (NULL unless that is an array)."""
+    return F.try_variant_get(parsed, "$[0].data.children", "array<variant>")
 
 
 def listing_status(body: Column | str) -> Column:
@@ -110,19 +121,7 @@ def listing_status(body: Column | str) -> Column:
     (empty, HTML, truncated) is ``malformed``; JSON of another shape, such as
     an error object or a NULL ``children``, is ``not_listing``.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    parsed = _parsed(body)
-    return (
-        F.when(parsed.isNull(), F.lit(MALFORMED))
-        .when(_children(parsed).isNull(), F.lit(NOT_LISTING))
-        .otherwise(F.lit(VALID))
-    )
-
-
-def body_posts(body: Column | str) -> Column:
-    """Number of elements in ``data.children`` (NULL for an invalid body)."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.size(_children(_parsed(body)))
+    return parsed_status(parsed_body(body))
 
 
 def one_line_json(body: Column | str) -> Column:

@@ -23,7 +23,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def latest_rows(df: DataFrame, key: str = "post_id", columns: list[str] | None = None) -> DataFrame:
+def latest_rows(df: DataFrame, key: str | list[str] = "post_id", columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: latest ``created_date``, then largest ``score``,
     then the largest row compared column by column (NULL lowest).
 

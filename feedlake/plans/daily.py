@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from feedlake.functions.columns import landing_key
 from feedlake.operators import ranking, rollups
-from feedlake.operators.listings import bronze_posts, landing_lines, quarantine_rows, valid_listings
+from feedlake.operators.listings import archived_posts, bronze_posts, landing_lines, quarantine_rows, valid_listings
+from feedlake.operators.salvage import salvaged_bronze, salvaged_posts
 from feedlake.plans.gold import apply_run_dates, gold_table, has_gold, refresh_gold, update_gold
 from feedlake.plans.silver import DERIVATIONS
 from feedlake.schemas import SILVER_SCHEMAS
@@ -70,6 +71,31 @@ def ingest_pages(
     lake.write_snapshot(bronze, root, [_dateid(d) for d in run_dates], fmt)
 
 
+def salvage_pages(spark: SparkSession, root: str, pages: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Write fetched pages into bronze together with the new posts saved from cut-off ones; return all saved posts.
+
+    Snapshots are replaced as a whole, so a second run adds nothing twice.
+    """
+    run_dates = sorted(r[0] for r in pages.select("run_date").distinct().collect())
+    lake.write_quarantine(quarantine_rows(pages), root, run_dates)
+    bronze = bronze_posts(valid_listings(pages)).unionByName(salvaged_bronze(pages))
+    lake.write_snapshot(bronze, root, [_dateid(d) for d in run_dates], fmt)
+    return salvaged_posts(pages)
+
+
+def archive_posts(spark: SparkSession, root: str, pages: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Store every landed post whole, undeclared fields included, by run date; return the archive of these dates.
+
+    A run date's earlier archive is replaced.  A field adopted later is read
+    from ``post``, for instance with ``parse_json`` and ``variant_get``.
+    """
+    run_dates = sorted(r[0] for r in pages.select("run_date").distinct().collect())
+    posts = archived_posts(pages)
+    lake.replace_partitions(posts, lake.path(root, "archive"), "run_date", run_dates, fmt)
+    stored = lake.read_partitions(spark, lake.path(root, "archive"), posts.schema, "run_date", run_dates, fmt)
+    return stored.select(posts.columns)
+
+
 def derive_silver(spark: SparkSession, root: str, run_dates: Iterable[_dt.date], fmt: str = "parquet") -> None:
     """Derive the three silver tables' rows of the given run dates from bronze,
     replacing those dates' partitions.  Gildings files keep rows ordered by

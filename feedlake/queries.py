@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators import distribution, graph, history, listings, model, quality, ranking, reshape, rollups, text
-from feedlake.plans import daily, gold, silver, state, upkeep
+from feedlake.operators import distribution, graph, history, listings, model, movement, quality, ranking, reshape, rollups, text
+from feedlake.plans import daily, gold, silver, state, upkeep, widen
 from feedlake.sources import lake
 from feedlake.sources.tables import read_table, stream_source
 from feedlake.sources.workspace import scratch_root
@@ -263,7 +263,7 @@ def land_listings(spark: SparkSession, folder: str) -> DataFrame:
     pages = _t(spark, folder, "listing_pages")
     root = scratch_root(spark, "land_listings")
     daily.land_listings(pages, root, _run_dates(pages))
-    return listings.landing_lines(pages)
+    return listings.landed_fetches(pages, lake.scan_landing(spark, root))
 
 
 def quarantine_bad_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,6 +282,22 @@ def ingest_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return lake.scan_snapshot(spark, root)
 
 
+def archive_full_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every post of the fetched pages with all its fields; return the archive."""
+    return daily.archive_posts(spark, scratch_root(spark, "archive"), _t(spark, folder, "listing_pages"))
+
+
+def salvage_truncated_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Add posts saved from cut-off pages to bronze; return all that were saved."""
+    return daily.salvage_pages(spark, scratch_root(spark, "salvage"), _t(spark, folder, "listing_pages"))
+
+
+def adopt_new_post_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Store silver popular with flair and the over-18 mark, and return it."""
+    rows = widen.widened_popular(*(_t(spark, folder, name) for name in ("post_history", "post_snapshots", "listing_pages")))
+    return widen.write_widened_popular(rows, scratch_root(spark, "widened"))
+
+
 def _dateids(bronze: DataFrame) -> list[str]:
     return sorted(r[0] for r in bronze.select("dateid").distinct().collect())
 
@@ -463,3 +479,26 @@ def author_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_subreddits(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.similar_subreddits(_t(spark, folder, "post_history"))
+
+
+# Changes and movements of posts.
+
+
+def post_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.post_change_feed(_t(spark, folder, "post_history"))
+
+
+def award_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.award_lift(_t(spark, folder, "post_history"))
+
+
+def trending_title_words(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.trending_title_words(_t(spark, folder, "post_history"))
+
+
+def repost_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.repost_tracker(_t(spark, folder, "post_history"))
+
+
+def next_score_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return movement.next_score_forecast(_t(spark, folder, "post_history"))

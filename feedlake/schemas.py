@@ -72,23 +72,6 @@ POST = T.StructType(
     + [T.StructField(n, t) for n, t in EXTRA_FIELDS]
 )
 
-# One listing response: only the path down to the posts is declared.
-LISTING = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField(
-                        "children",
-                        T.ArrayType(T.StructType([T.StructField("data", POST)])),
-                    )
-                ]
-            ),
-        )
-    ]
-)
-
 BRONZE = T.StructType(POST.fields + [T.StructField("dateid", T.StringType())])
 
 CALENDAR = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.operators.listings import ingest_bronze_rows, quarantine_rows, valid_listings
+from feedlake.operators.listings import element_fields, ingest_bronze_rows, listing_elements, quarantine_rows, valid_listings
 from feedlake.schemas import BRONZE, LISTING_PAGES
 from feedlake.sources import lake
 from feedlake.streaming.common import BATCH_ID, file_stream, read_batches, read_batches_of, run, write_batch
@@ -71,8 +71,6 @@ _FIRST_FIELDS = T.StructType(
         T.StructField("author", T.StringType()),
     ]
 )
-_FIRST_LISTING = T.StructType([T.StructField("data", T.StructType([T.StructField(
-    "children", T.ArrayType(T.StructType([T.StructField("data", _FIRST_FIELDS)])))]))])
 
 UNIQUE_OBSERVATIONS = T.StructType(
     [
@@ -90,18 +88,11 @@ UNIQUE_OBSERVATIONS = T.StructType(
 
 def _candidates(pages: DataFrame) -> DataFrame:
     """Post elements of valid pages with their fetch and position in the body."""
-    parsed = valid_listings(pages).select(
-        "fetch_id", "run_date", F.posexplode(F.from_json("body", _FIRST_LISTING)["data"]["children"]).alias("position", "c")
-    )
-    return parsed.where(F.col("c.data.id").isNotNull()).select(
-        F.col("c.data.id").alias("post_id"),
-        "fetch_id",
-        F.col("position").cast(T.IntegerType()).alias("position"),
-        F.col("c.data.score").alias("score"),
-        F.col("c.data.num_comments").alias("num_comments"),
-        F.col("c.data.subreddit").alias("subreddit"),
-        F.col("c.data.author").alias("author"),
-        "run_date",
+    elements = listing_elements(valid_listings(pages), "fetch_id", "run_date")
+    posts = elements.select("fetch_id", "run_date", "position", element_fields("element", _FIRST_FIELDS).alias("c"))
+    return posts.where(F.col("c.id").isNotNull()).select(
+        F.col("c.id").alias("post_id"), "fetch_id", F.col("position").cast(T.IntegerType()).alias("position"),
+        "c.score", "c.num_comments", "c.subreddit", "c.author", "run_date",
     )
 
 
@@ -159,8 +150,6 @@ def streamed_unique_observations(spark: SparkSession, out: str) -> DataFrame:
 _ACTIVITY_FIELDS = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("subreddit", T.StringType()), T.StructField("score", T.LongType())]
 )
-_ACTIVITY_LISTING = T.StructType([T.StructField("data", T.StructType([T.StructField(
-    "children", T.ArrayType(T.StructType([T.StructField("data", _ACTIVITY_FIELDS)])))]))])
 
 POST_DAY_PEAKS = T.StructType(
     [
@@ -201,8 +190,8 @@ def start_daily_subreddit_activity(
         batch = valid_listings(batch).withColumn("_late", is_late(late_after_days)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(batch.where(F.col("_late")).select("fetch_id", "run_date"), late_loc, batch_id)
-            posts = batch.where(~F.col("_late")).select(
-                "run_date", F.inline(F.from_json("body", _ACTIVITY_LISTING)["data"]["children"])
+            posts = listing_elements(batch.where(~F.col("_late")), "run_date").select(
+                "run_date", element_fields("element", _ACTIVITY_FIELDS).alias("data")
             )
             peaks = (
                 posts.where(F.col("data.subreddit").isNotNull())
