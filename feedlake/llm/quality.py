@@ -62,7 +62,7 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
     """Lines with a word that equal an earlier line of their text."""
     n = len(texts.offsets) - 1
     breaks = np.flatnonzero(texts.data == 0x0A)
-    start = np.sort(np.concatenate((texts.offsets[:-1], breaks + 1)))
+    start = np.unique(np.concatenate((texts.offsets[:-1], breaks + 1)))  # an empty text starts where the next one does
     owner = np.searchsorted(texts.offsets[:-1], start, "right") - 1
     end = np.minimum(np.append(breaks, len(texts.data))[np.searchsorted(breaks, start)], texts.offsets[1:][owner])
     end = np.maximum(end, start)
