@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.tokens import CHUNK_BYTES, default_vocabulary, text_encoder
+from feedlake.llm.tokens import CHUNK_BYTES, TextEncoder, default_vocabulary
 from feedlake.llm.words import chunks, mix
 from feedlake.sources.workspace import materialize, scratch_root, staging
 
@@ -58,7 +58,7 @@ def _sequences(vocabulary: str, end_id: int, length: int) -> Callable[[Batches],
         )
 
     def run(batches: Batches) -> Batches:
-        encoder, rest, number = text_encoder(vocabulary), np.empty(0, np.uint32), 0
+        encoder, rest, number = TextEncoder(vocabulary), np.empty(0, np.uint32), 0
         for batch in batches:
             for texts in chunks(batch.column(0), CHUNK_BYTES):
                 ids = np.concatenate((rest, encoder.encode(texts, end_id)[0]))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.tokens import CHUNK_BYTES, default_vocabulary, text_encoder
+from feedlake.llm.tokens import CHUNK_BYTES, TextEncoder, default_vocabulary
 from feedlake.llm.words import chunks
 from feedlake.sources.workspace import materialize, staging
 
@@ -29,7 +29,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def _pieces(vocabulary: str, end_id: int, capacity: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        encoder = text_encoder(vocabulary)
+        encoder = TextEncoder(vocabulary)
         for batch in batches:
             for texts in chunks(batch.column(1), CHUNK_BYTES):
                 ids, offsets = encoder.encode(texts, end_id)

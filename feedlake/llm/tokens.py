@@ -3,7 +3,8 @@
 Such a vocabulary splits a text at white space and between letters, digits and
 punctuation before it merges anything, so the parts can be tokenized alone.
 Parts repeat all the time: each distinct one goes through the tokenizer once
-per Python worker, and texts are put together from the stored ids.
+per task, and texts are put together from the stored ids.  The string of a
+special token is a part of its own, which the tokenizer gives that token's id.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pandas as pd
 from feedlake.llm.words import BYTE_VALUES, LOWER, SEPARATOR, Texts, span_hash
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 300_000
 CHUNK_BYTES = 4 << 20
 _TOGETHER = 500
 
@@ -37,19 +38,37 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> tuple[object, np.ndarray, list[bytes]]:
+    """A worker's tokenizer, which of its ids close a word, and the strings of its special tokens."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    pieces = tokenizer.get_vocab()
+    ends = np.zeros(max(pieces.values()) + 1, bool)
+    ends[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
+    return tokenizer, ends, [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 class TextEncoder:
     """Token ids of texts, with a bounded store of the ids of distinct parts."""
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer, self._ends, self._special = _vocabulary(vocabulary)
         self._known: dict[int, bytes] = {}
-        pieces = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(pieces.values()) + 1, bool)
-        self._ends[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
+
+    def _keep_special(self, texts: Texts, cut: np.ndarray) -> None:
+        """Let each special token's string start a part and end it."""
+        raw = texts.data.tobytes()
+        for token in self._special:
+            at = raw.find(token)
+            while at >= 0:
+                end = at + len(token)
+                if np.searchsorted(texts.offsets, at, "right") == np.searchsorted(texts.offsets, end - 1, "right"):
+                    cut[at + 1:end] = False
+                    cut[[at, *([end] if end < len(cut) else [])]] = True
+                at = raw.find(token, end)
 
     def encode(self, texts: Texts, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk (uint32) and each document's offsets into them; ``end_id`` closes each document."""
@@ -60,6 +79,7 @@ class TextEncoder:
             both = (kind[1:] > 0) & (kind[:-1] > 0) & ((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT))
             cut[1:] = both | ~inside[:-1]
             cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+            self._keep_special(texts, cut)
         start = np.flatnonzero(inside & cut)
         stop = np.append(cut[1:] | ~inside[1:], True) if len(inside) else inside
         end = np.flatnonzero(inside & stop) + 1
@@ -112,9 +132,3 @@ class TextEncoder:
             for (h, _), end in zip(lot, (ends * 4).tolist(), strict=True):
                 yield h, raw[at:end]
                 at = end
-
-
-@lru_cache(maxsize=1)
-def text_encoder(vocabulary: str) -> TextEncoder:
-    """The Python worker's encoder for a vocabulary file."""
-    return TextEncoder(vocabulary)

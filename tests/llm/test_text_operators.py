@@ -137,6 +137,33 @@ def test_quality_separates_labelled_texts(spark, sf001):
     assert judged.where("kept = (good = 1)").count() >= 0.95 * judged.count()
 
 
+def _statistics(text: str | None) -> tuple[int, ...]:
+    found, lines, seen = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)], set()
+    runs = Counter(tuple(found[k:k + 3]) for k in range(len(found) - 2))
+    repeated = {j for k in range(len(found) - 2) if runs[tuple(found[k:k + 3])] > 1 for j in range(k, k + 3)}
+    copies = sum(x in seen or seen.add(x) is not None for x in lines)
+    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), copies, len(repeated)
+
+
+def test_all_statistics_beside_empty_and_broken_off_texts(spark, texts):
+    # Lines that repeat, end in a break or follow an empty text, made up for the test.
+    odd = [None, "", "a b\na b", "\n", "a b\n", "a b", None, "x\n\nx\ny\n", "x", "\n\n", "é # % é\r\né # % é\r\n", "", "", "a b a b a b"]
+    rows = texts + [(100 + i, t) for i, t in enumerate(odd)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in judge_quality(docs, None).collect()}
+    assert got == {i: _statistics(t) for i, t in rows}
+
+
+def test_special_tokens_keep_their_ids(spark):
+    # Strings of special tokens inside texts, made up for the test.
+    odd = ["a<|endoftext|>b", "<|startoftext|> X <|ENDOFTEXT|>", "<|endof", "text|>", "<|endoftext|><|endoftext|>", "1<|endoftext|>", "<|<|endoftext|>|>"]
+    tokenizer = Tokenizer.from_file(default_vocabulary())
+    docs = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string").coalesce(1)
+    for r in pack_documents(docs).collect():
+        ids = tokenizer.encode(odd[r.doc_id], add_special_tokens=False).ids + [1]
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in ids)))
+
+
 def test_statistics_of_odd_texts(documents, texts):
     rows = {r.doc_id: r for r in judge_quality(documents, None).collect()}
     assert all(rows[i].n_words == len(WORD.findall(t or "")) for i, t in texts)
