@@ -16,18 +16,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.bits import often_set, slot_counts
 from feedlake.sources.workspace import materialize, staging
 
 WHITE_SPACE = " \t\n\v\f\r"
 BITS_PER_ROW = 8
 LEAST_BITS, MOST_BITS = 20, 30
-BLOCK_BITS = 16
-_ROWS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,61 +37,17 @@ def _slots(digests: pa.Array, bits: int) -> np.ndarray:
 
 
 def _set_bits(bits: int) -> Callable[[Batches], Batches]:
-    """(block, bits once, bits twice) of a task's rows; the bits are two-byte positions in the block."""
-
-    def emit(slots: np.ndarray) -> pa.RecordBatch:
-        slot, times = np.unique(slots, return_counts=True)
-        block = slot >> BLOCK_BITS
-        blocks, first = np.unique(block, return_index=True)
-        position = (slot & ((1 << BLOCK_BITS) - 1)).astype(np.uint16)
-        cuts = [*first.tolist(), len(slot)]
-        once, twice = [], []
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            once.append(position[a:b][times[a:b] == 1].tobytes())
-            twice.append(position[a:b][times[a:b] > 1].tobytes())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(blocks.astype(np.int32)), pa.array(once, pa.binary()), pa.array(twice, pa.binary())], ["block", "once", "twice"]
-        )
-
     def run(batches: Batches) -> Batches:
-        held, rows = [], 0
-        for batch in batches:
-            held.append(_slots(batch.column(0), bits).ravel())
-            rows += batch.num_rows
-            if rows >= _ROWS:
-                yield emit(np.concatenate(held))
-                held, rows = [], 0
-        if rows:
-            yield emit(np.concatenate(held))
+        yield from slot_counts((_slots(batch.column(0), bits).ravel() for batch in batches), most=2)
 
     return run
 
 
-def _set_again(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-    """The bits of one block that were set more than once, as a bitmap."""
-    counts = np.bincount(np.frombuffer(b"".join(parts["once"]), np.uint16), minlength=1 << BLOCK_BITS)
-    again = counts > 1
-    again[np.frombuffer(b"".join(parts["twice"]), np.uint16)] = True
-    return pd.DataFrame({"block": [key[0]], "bits": [np.packbits(again).tobytes()]})
-
-
-def _repeat_filter(digests: DataFrame, bits: int) -> np.ndarray:
-    """A Bloom filter of the digests that may occur more than once: ``2**bits`` bits."""
-    blocks = (
-        digests.select("digest").mapInArrow(_set_bits(bits), "block int, once binary, twice binary")
-        .groupBy("block").applyInPandas(_set_again, "block int, bits binary")
-    )
-    filled = np.zeros(1 << (bits - BLOCK_BITS), f"V{1 << (BLOCK_BITS - 3)}")
-    for block, part in blocks.toLocalIterator():
-        filled[block] = bytes(part)
-    return filled.view(np.uint8)
-
-
 def _mark(shared, bits: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             slots = _slots(batch.column("digest"), bits)
-            hit = (shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1
+            hit = (shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
             yield batch.append_column("repeated", pa.array(hit.all(axis=1)))
 
     return run
@@ -141,7 +95,8 @@ def _by_range(digests: DataFrame, ranges: int, bits: int, stage: Callable[..., D
     done = None
     for k in range(ranges):
         part = digests.where(F.col("range") == k).drop("range") if ranges > 1 else digests
-        shared = spark.sparkContext.broadcast(_repeat_filter(part, bits))
+        counts = part.select("digest").mapInArrow(_set_bits(bits), "block int, positions binary")
+        shared = spark.sparkContext.broadcast(often_set(counts, bits, [2])[0])
         marked = stage(part.mapInArrow(_mark(shared, bits), f"{schema}, repeated boolean"))
         shared.unpersist()
         repeated = marked.where("repeated")

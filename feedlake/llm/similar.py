@@ -12,8 +12,9 @@ of at least a given percentage.  The join rests on set relations:
   is known needs no comparison with sets that the triangle inequality places
   too far away: their answers follow from the central set's.
 
-Rarity comes from bounded bucket counts.  It only orders the shingles, so its
-coarseness costs time, never a link.
+Rarity comes from counts in a fixed number of slots.  It only orders the shingles,
+so its coarseness costs time, never a link.  Texts that share a passage but have
+enough words of their own meet in no list at all.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.bits import hash_filter, maybe_in
+from feedlake.llm.bits import hash_filter, maybe_in, often_set, slot_counts
 from feedlake.llm.components import connected_components
 from feedlake.llm.words import Texts, chunks, mix, span_hash, windows, words
 from feedlake.sources.workspace import materialize, staging
 
-BUCKET_BITS = 20
+ORDER_BITS = 27
+#: From how many occurrences on a shingle counts as frequent, and as very frequent.
+FREQUENT = (8, 128)
 BINS, FULL = 256, 65535
-_RANK_BITS = 6
+_RANK_BITS = 2
 RANK_SHIFT = np.uint64(64 - _RANK_BITS)
 
 
@@ -50,32 +53,26 @@ def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _common_buckets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
-            for texts in chunks(batch.column(0)):
-                bucket = _shingles(texts, width)[1] >> np.uint64(64 - BUCKET_BITS)
-                counts += np.bincount(bucket.astype(np.int64), minlength=len(counts))
-        common = np.flatnonzero(counts >= max(8, 4 * counts.mean()))
-        yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(counts[common])], ["bucket", "n"])
+def _order_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
 
-    return count
 
+def _frequent(texts: DataFrame, width: int) -> np.ndarray:
+    """Two filters of the shingles that occur often, and very often, in the whole corpus."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from slot_counts(
+            (_order_slots(_shingles(part, width)[1]) for batch in batches for part in chunks(batch.column(0))), most=max(FREQUENT)
+        )
 
-def _bucket_ranks(texts: DataFrame, width: int) -> np.ndarray:
-    """A rank from 0 to 63 for each hash bucket: how common its shingles are, on a log scale."""
-    common = texts.mapInArrow(_common_buckets(width), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    ranks = np.zeros(1 << BUCKET_BITS, np.uint8)
-    for bucket, n in common.toLocalIterator():
-        ranks[bucket] = min(63, int(n).bit_length())
-    return ranks
+    return np.stack(often_set(texts.mapInArrow(slots, "block int, positions binary"), ORDER_BITS, list(FREQUENT)))
 
 
 def _token_sets(texts: Texts, width: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct shingles, rarest first: row, token, and per document size and set key."""
     row, hashes = _shingles(texts, width)
-    rank = ranks[(hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
+    slot = _order_slots(hashes)
+    rank = sum((often[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 for often in ranks).astype(np.uint64)
     tokens = (rank << RANK_SHIFT) | (mix(hashes) >> (np.uint64(64) - RANK_SHIFT))
     order = np.lexsort((tokens, row))
     row, tokens = row[order], tokens[order]
@@ -238,7 +235,7 @@ def similar_groups(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ranks = spark.sparkContext.broadcast(_bucket_ranks(rows.select("text"), width))
+    ranks = spark.sparkContext.broadcast(_frequent(rows.select("text"), width))
     id_type = rows.schema["id"].dataType.simpleString()
     with staging(spark) as stage:
         documents = stage(
