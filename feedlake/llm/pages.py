@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html import unescape
@@ -35,14 +36,21 @@ _CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}
 _CLOSED_BY_BLOCKS = set("article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
+# As in browsers, a quote only has a meaning where a value starts; elsewhere it is part of a name or value.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"""
+    r"""(?P<attributes>(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?)*+)>"""
     r"""|<[!?/][^>]*+>|(?P<text>[^<]++|<)""",
     re.DOTALL,
 )
+#: Elements nested deeper count as children of the last one, as in browsers.
+MOST_DEPTH = 256
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+_REST = re.compile(r"(?P<end>)(?P<tag>)(?P<text>.+)", re.DOTALL)
+
+
 class Block(NamedTuple):
     """Text between block-level tags, its share of link text, the elements around it, and where it starts."""
 
@@ -67,6 +75,13 @@ def leaf_blocks(html: str) -> list[Block]:
     around: list[tuple[str, str]] = []
     parts: list[str] = []
     linked, in_link, begins, at = 0, False, 0, 0
+    last_mark = html.rfind(">")
+    open_tags: Counter[str] = Counter()
+    unclosed: set[str] = set()
+
+    def leave(depth: int) -> None:
+        open_tags.subtract(tag for tag, _ in around[depth:])
+        del around[depth:]
 
     def end_block() -> None:
         nonlocal linked
@@ -78,6 +93,8 @@ def leaf_blocks(html: str) -> list[Block]:
             linked = 0
 
     while found := _MARKUP.match(html, at):
+        if found.end() > last_mark and found["text"] == "<":  # nothing behind it can be a tag
+            found = _REST.match(html, at)
         at = found.end()
         if text := found["text"]:
             if not parts:
@@ -96,18 +113,20 @@ def leaf_blocks(html: str) -> list[Block]:
             continue
         end_block()
         if found["end"]:
-            for i in range(len(around) - 1, -1, -1):
-                if around[i][0] == tag:
-                    del around[i:]
-                    break
+            if open_tags[tag] > 0:
+                leave(max(i for i, (name, _) in enumerate(around) if name == tag))
             continue
         if tag in UNSEEN:
-            at = _end_of(tag, html, at)
+            if tag not in unclosed:
+                start, at = at, _end_of(tag, html, at)
+                if at == start:  # no later one is closed either
+                    unclosed.add(tag)
             continue
         closes = _CLOSES.get(tag, set()) | ({"p"} if tag in _CLOSED_BY_BLOCKS else set())
         while around and around[-1][0] in closes:
-            around.pop()
-        if tag not in EMPTY:
+            leave(len(around) - 1)
+        if tag not in EMPTY and len(around) < MOST_DEPTH:
+            open_tags[tag] += 1
             names = " ".join("".join(name) for name in _NAMES.findall(found["attributes"]))
             around.append((tag, f"{tag} {names}".lower()))
     end_block()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import zlib
 
 import numpy as np
@@ -115,3 +116,30 @@ def test_shards_hold_every_sequence_at_its_place(documents, tmp_path):
     assert sum(map(len, shards)) == 128 * len(rows)
     for r in rows:
         assert zlib.crc32(shards[r.shard][r.byte_offset:r.byte_offset + 128]) == r.ids_crc32
+
+
+def test_stray_quotes_stay_inside_their_tags():
+    # Made-up tags with quotes where none belong.
+    cases = {
+        '<p title="5" x"> Hello': "Hello", "<p title=don't>It's</p>": "It's", "<p 'a>b": "b", '<p a="x>y">z': "z", '<p a = "1"b>c': "c",
+        '<p a="never closed>d</p>': "d", "1 < 2 <b>or</b> 3 > 2": "1 < 2 or 3 > 2", "x <a ": "x <a", "<p/>q": "q", "<p a=>r": "r",
+    }
+    assert {html: " ".join(b.text for b in leaf_blocks(html)) for html in cases} == cases
+
+
+def test_odd_pages_take_linear_time():
+    # A megabyte of markup that is never closed, made up for the test.
+    for part in ("<a ", "<select>", "<button>x", "<div>a", "<p>b</i></u>", "</div>", "<div></x>", '<p a="', "<!-", "<li>c<td>", "<"):
+        html = part * (1_000_000 // len(part))
+        start = time.process_time()
+        leaf_blocks(html)
+        assert time.process_time() - start < 5, part
+
+
+def test_operators_on_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert replace_personal_data(docs, "k").count() == 0
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest_neighbours(vectors, F.lit(True)).count() == 0
+    assert write_training_order(docs, "k").count() == 0
