@@ -32,10 +32,10 @@ from feedlake.llm.components import connected_components
 from feedlake.llm.words import Texts, chunks, mix, span_hash, windows, words
 from feedlake.sources.workspace import materialize, staging
 
-ORDER_BITS = 27
-#: From how many occurrences on a shingle counts as frequent, and as very frequent.
-FREQUENT = (8, 128)
-BINS, FULL = 256, 65535
+ORDER_BITS = 28
+#: From how many occurrences on a shingle counts as repeated, and as frequent.
+FREQUENT = (2, 32)
+BINS = 128
 _RANK_BITS = 2
 RANK_SHIFT = np.uint64(64 - _RANK_BITS)
 
@@ -58,7 +58,7 @@ def _order_slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _frequent(texts: DataFrame, width: int) -> np.ndarray:
-    """Two filters of the shingles that occur often, and very often, in the whole corpus."""
+    """Two filters of the shingles that occur more than once, and often, in the whole corpus."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slot_counts(
@@ -86,9 +86,9 @@ def _token_sets(texts: Texts, width: int, ranks: np.ndarray) -> tuple[np.ndarray
 
 
 def _bin_counts(row: np.ndarray, tokens: np.ndarray, rows: int) -> pa.Array:
-    """How many of each set's shingles fall into each of ``BINS`` bins, as two-byte counts."""
+    """How many of each set's shingles fall into each of ``BINS`` bins, modulo 256 in a byte each."""
     counts = np.bincount(row * BINS + (tokens % np.uint64(BINS)).astype(np.int64), minlength=rows * BINS)
-    return pa.array([x.tobytes() for x in np.minimum(counts, FULL).astype(np.uint16).reshape(rows, BINS)], pa.binary())
+    return pa.array([x.tobytes() for x in counts.astype(np.uint8).reshape(rows, BINS)], pa.binary())
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -103,10 +103,13 @@ def _prefixes(width: int, percent: int, ranks) -> Callable[[Iterator[pa.RecordBa
                 row, tokens, size, key = _token_sets(texts, width, ranks.value)
                 position = np.arange(len(row)) - (np.cumsum(size) - size)[row]
                 length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
+                # The first tokens, of rank 0, occur nowhere else.
+                taken = (position < length[row]) & (tokens >> RANK_SHIFT > 0)
+                lengths = np.bincount(row[taken], minlength=len(size))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, len(size)), pa.array(key.view(np.int64), mask=size == 0),
-                     pa.array(size), _lists(tokens[position < length[row]], length), _bin_counts(row, tokens, len(size))],
-                    ["id", "key", "size", "prefix", "bins"],
+                    [batch.column(0).slice(texts.first, len(size)), pa.array(key.view(np.int64), mask=size == 0), pa.array(size),
+                     pa.array(length - lengths), _lists(tokens[taken], lengths), _bin_counts(row, tokens, len(size))],
+                    ["id", "key", "size", "skipped", "prefix", "bins"],
                 )
 
     return index
@@ -117,11 +120,11 @@ def _entries(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
+            lists = batch.column(3)
             lengths = np.asarray(lists.value_lengths())
             token = np.asarray(lists.flatten())
             row = np.repeat(np.arange(len(lengths)), lengths)
-            position = np.arange(len(token)) - (np.cumsum(lengths) - lengths)[row]
+            position = np.arange(len(token)) + (np.asarray(batch.column(2)) - np.cumsum(lengths) + lengths)[row]
             take = maybe_in(shared.value, token << _RANK_BITS)
             row = pa.array(row[take])
             yield pa.RecordBatch.from_arrays(
@@ -184,14 +187,13 @@ def _in_blocks(lists: DataFrame) -> DataFrame:
 
 
 def _plausible(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Drop pairs whose bin counts show that they share too little: sets share at most the smaller count of each bin."""
+    """Drop pairs whose bin counts show that too many shingles are in one set only: at least the counts' differences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BINS) for c in (2, 3))
-            most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
-            sizes = a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64)
-            keep = ((100 + percent) * most >= percent * sizes) | (a == FULL).any(axis=1) | (b == FULL).any(axis=1)
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS) for c in (3, 4))
+            apart = np.minimum(a - b, b - a).sum(axis=1, dtype=np.int64)  # bytes wrap around, as the counts do
+            keep = (100 + percent) * apart <= (100 - percent) * np.asarray(batch.column(2))
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     return run
@@ -201,8 +203,9 @@ def _compared(
     pairs: DataFrame, bins: DataFrame, texts: DataFrame, width: int, percent: int, ranks: Broadcast, stage: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """(a, b, distance, linked) of each pair of set keys, from the whole sets."""
-    counted = pairs.distinct().join(bins.toDF("a", "bins_a"), "a").join(bins.toDF("b", "bins_b"), "b")
-    pairs = stage(counted.select("a", "b", "bins_a", "bins_b").mapInArrow(_plausible(percent), "a long, b long"))
+    counted = pairs.distinct().join(bins.toDF("a", "size_a", "bins_a"), "a").join(bins.toDF("b", "size_b", "bins_b"), "b")
+    sizes = (F.col("size_a") + F.col("size_b")).alias("sizes")
+    pairs = stage(counted.select("a", "b", sizes, "bins_a", "bins_b").mapInArrow(_plausible(percent), "a long, b long"))
     wanted = hash_filter(pairs.select("a").union(pairs.select("b")))
     sets = stage(
         texts.mapInArrow(_full_sets(width, ranks, wanted), "key long, tokens array<long>")
@@ -239,17 +242,18 @@ def similar_groups(
     id_type = rows.schema["id"].dataType.simpleString()
     with staging(spark) as stage:
         documents = stage(
-            rows.mapInArrow(_prefixes(width, percent, ranks), f"id {id_type}, key long, size long, prefix array<long>, bins binary")
+            rows.mapInArrow(_prefixes(width, percent, ranks), f"id {id_type}, key long, size long, skipped long, prefix array<long>, bins binary")
         )
-        tokens = documents.select(F.explode("prefix").alias("token"))
-        repeated = tokens.groupBy("token").count().where("count > 1")
+        # Equal sets have one key: only a shingle that different sets hold can find anything.
+        tokens = documents.select("key", F.explode("prefix").alias("token"))
+        repeated = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
         shared = hash_filter(repeated.select(F.shiftleft("token", _RANK_BITS)))
         index = stage(
-            documents.select("key", "size", "prefix")
+            documents.select("key", "size", "skipped", "prefix")
             .mapInArrow(_entries(shared), "token long, key long, size int, position int").dropDuplicates(["token", "key"])
         )
         texts = rows.select("text")
-        bins = documents.where("key is not null").groupBy("key").agg(F.first("bins").alias("bins"))
+        bins = documents.where("key is not null").groupBy("key").agg(F.first("size").alias("size"), F.first("bins").alias("bins"))
         bins = stage(bins.join(index.select("key").distinct(), "key", "left_semi"))
         central = index.groupBy("token").agg(F.min(F.struct("position", "key", "size")).alias("c"))
         first = _compared(
