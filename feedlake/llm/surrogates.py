@@ -6,11 +6,12 @@ a keyed hash of the entity, so the same entity has the same surrogate everywhere
 and keeps its format: separators, letter case and length, the country code of a
 phone number, the script and gender of a name.
 
-Names without a title are found by their parts: a common given name, or one that
-any text has after a title, makes the capitalised word behind it a family name,
-and a family name that any text has after a title is known behind another
-capitalised word.  A name found in a text is replaced wherever that text has it.
-A family name that stands alone throughout a text, without a title, stays.
+Names without a title are found by their parts: a common given name makes the
+capitalised word behind it a family name, and two names that any text has
+together after a title are known everywhere.  A single family name is only known
+in the texts that have it after a title, as elsewhere it may be an ordinary word.
+A name found in a text is replaced wherever that text has it.  Names in scripts
+without capitals are not found.
 
 Two entities never share a surrogate and no surrogate equals a real entity:
 the distinct entities are checked against each other, and those in conflict
@@ -19,6 +20,7 @@ are drawn again until none is left.  Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +40,8 @@ PHONE = "|".join((
     rf"{_ALONE}(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))00?[1-9](?:(?:{_GAP}|/)?\d){{7,12}}?(?!\d)",
     # Ten digits; those that start with 1 in one piece are mostly points in time.
     rf"{_ALONE}(?:\d{{3}}[ \u00a0]\d{{3}}{_GAP}\d{{4}}|[6-9]\d{{4}}[ \u00a0]\d{{5}}|[2-9]\d{{9}})(?![\p{{L}}\p{{N}}])",
+    # Chinese mobile numbers.
+    rf"{_ALONE}1[3-9]\d(?:{_GAP}?\d{{4}}){{2}}(?![\p{{L}}\p{{N}}])",
     # Short and foreign groupings only behind a word that announces them.
     rf"(?<=\b(?i:phone|tel|telefon|telephone|teléfono|téléphone|mobile|mobil|cell|fax|call|телефон|тел)[.:]{{0,2}} {{0,2}})"
     rf"(?=\d(?:{_GAP}?\d){{6}})\d{{2,5}}(?:{_GAP}?\d{{2,4}}){{1,4}}(?!\d)",
@@ -59,8 +63,14 @@ IDENTITY = rf"{_ALONE}(?:" + "|".join((
     r"\d{17}[Xx]",
     r"(?!(?:(?:19|20)\d\d[ -]?){3})[2-9]\d{3}[ -]\d{4}[ -]\d{4}",
 )) + r")(?!-?[\p{L}\p{N}])"
+#: Bank accounts, and identity numbers and passwords behind a word that announces them.
+ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])"
+ANNOUNCED = (
+    r"(?<=\b(?i:ssn|social security number)[:#]{0,1} {0,2})\d{9}(?!\d)"
+    r"|(?<=\b(?i:password|passwort|passwd|contraseña|mot de passe|пароль) {0,1}[:=] {0,2})[^\s,;]{5,}"
+)
 SECRET = r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+"
-ANY = "|".join((EMAIL, LONG_ADDRESS, PHONE, ADDRESS, CARD, IDENTITY, SECRET))
+ANY = "|".join((EMAIL, ANNOUNCED, ACCOUNT, LONG_ADDRESS, PHONE, ADDRESS, CARD, IDENTITY, SECRET))
 
 MALE_TITLES = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Dra", "Doctora", "Profesora", "Госпожа")
@@ -145,8 +155,10 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     hexadecimal = (kind == "long address") | value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
     at = F.instr(value, "@")
     ending = F.element_at(F.array(*map(F.lit, ("com", "org", "net"))), F.pmod(F.xxhash64(seed), F.lit(3)).cast("int") + 1)
+    # Addresses can be so short that all of a shape are taken: they get longer with each attempt.
+    more = F.when(attempt > 0, F.array_join(F.transform(F.sequence(F.lit(1), attempt), lambda i: _picked("0123456789", seed, -i)), ""))
     email = F.concat(
-        _same_shape(F.regexp_extract(value, r"^([^@]+@[^.]+)", 1), seed, F.lit(False)), F.lit(".example."), ending
+        F.coalesce(more, F.lit("")), _same_shape(F.regexp_extract(value, r"^([^@]+@[^.]+)", 1), seed, F.lit(False)), F.lit(".example."), ending
     )
     octets = F.transform(
         F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")
@@ -167,8 +179,8 @@ def _words(names: Column) -> Column:
     return F.filter(F.split(names, " "), lambda word: ~word.endswith("."))
 
 
-def _names(text: Column) -> Column:
-    """The words of titled names in a text, with the kind of name each is."""
+def _persons(text: Column) -> Column:
+    """The words of each titled person in a text, with the kind of name each is."""
 
     def parts(person: Column) -> Column:
         titles = F.regexp_extract(person, f"^{_TITLES}", 0)
@@ -185,38 +197,41 @@ def _names(text: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), parts))
+    return F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), parts)
+
+
+def _names(text: Column) -> Column:
+    """The words of all titled persons in a text."""
+    return F.flatten(_persons(text))
 
 
 def _untitled(texts: DataFrame, stage) -> DataFrame:
     """(text_hash, known): the names in each text that are known by their parts, with their kinds."""
-    common = F.array(*(F.struct(F.lit(n).alias("value"), F.lit(k).alias("kind")) for k, v in GIVEN_NAMES.items() for n in v.split()))
-    titled = texts.where(F.col("text").rlike(PERSON)).select(F.explode(_names(F.col("text"))).alias("n")).select("n.*")
-    known = stage(titled.union(texts.sparkSession.range(1).select(F.explode(common).alias("n")).select("n.*")).distinct())
-    given = known.where("kind != 'family name'").groupBy("value").agg(F.max("kind").alias("given_kind"))
-    family = known.where("kind = 'family name'").select("value", F.lit(True).alias("is_family"))
-
-    def pairs(names: Column) -> Column:
-        spelled = _words(names)
+    common = F.array(*(F.struct(F.lit(n).alias("first"), F.lit(k).alias("given_kind")) for k, v in GIVEN_NAMES.items() for n in v.split()))
+    given = texts.sparkSession.range(1).select(F.inline(common))
+
+    def pairs(words: Column, name: Callable[[Column], Column]) -> Column:
         return F.transform(
-            F.slice(spelled, F.lit(2), F.size(spelled)),
-            lambda name, i: F.struct(F.get(spelled, i).alias("first"), name.alias("second")),
+            F.slice(words, F.lit(2), F.size(words)),
+            lambda word, i: F.struct(name(F.get(words, i)).alias("first"), name(word).alias("second"), F.get(words, i).alias("_word")),
         )
 
-    found = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(UNTITLED), F.lit(0)), pairs))
+    titled = texts.where(F.col("text").rlike(PERSON)).select(F.explode(_persons(F.col("text"))).alias("p"))
+    together = titled.select(F.inline(pairs(F.col("p"), lambda word: word["value"]))).groupBy("first", "second").agg(
+        F.max("_word.kind").alias("titled_kind")
+    )
+    found = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(UNTITLED), F.lit(0)), lambda names: pairs(_words(names), lambda word: word)))
     sure = (
-        texts.select("text_hash", F.explode(F.array_distinct(found)).alias("p")).select("text_hash", "p.*")
-        .join(given.withColumnRenamed("value", "first"), "first", "left")
-        .join(family.withColumnRenamed("value", "second"), "second", "left")
-        .where("given_kind is not null or is_family")
+        texts.select("text_hash", F.inline(F.array_distinct(found))).drop("_word")
+        .join(given, "first", "left").join(stage(together), ["first", "second"], "left")
+        .withColumn("given_kind", F.coalesce("given_kind", "titled_kind")).where("given_kind is not null")
     )
     both = F.array(
         F.struct(F.col("first").alias("value"), F.col("given_kind").alias("kind")),
         F.struct(F.col("second").alias("value"), F.lit("family name").alias("kind")),
     )
     return stage(
-        sure.select("text_hash", F.explode(both).alias("n")).where("n.kind is not null")
-        .groupBy("text_hash").agg(F.sort_array(F.collect_set("n")).alias("known"))
+        sure.select("text_hash", F.explode(both).alias("n")).groupBy("text_hash").agg(F.sort_array(F.collect_set("n")).alias("known"))
     )
 
 

@@ -37,6 +37,7 @@ def test_personal_data_in_many_formats(spark):
         "555 123 4567", "020 7946 0958", "5551234567", "(020) 7946 0958", "+44 (0)20 7946 0958", "01 23 45 67 89", "030/1234567",
         "98765 43210", "123-45-6789", "123 45 6789", "AB 12 34 56 C", "12345678Z", "123.456.789-09", "11010519491231002X",
         "2345 6789 0123", "2001:db8::8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "2001:0db8:85a3:0000:0000:8a2e:0370:7334",
+        "13812345678", "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819",
     ]
     plain = [
         "on 01.02.2024 12:30 and 2024-01-02 10:30", "at 1700000000", "pi is 3.0123456789", "x[1::2] or std::abs",
@@ -52,10 +53,19 @@ def test_personal_data_in_many_formats(spark):
         assert [c if not c.isalnum() else "" for c in row.text[6:-11]][:len(shape)] == shape
 
 
+def test_announced_numbers_and_passwords(spark):
+    # Made-up values for this test.
+    texts = {"My SSN 123456789.": "123456789", "password: hunter2, ok": "hunter2", "Passwort = geheim77": "geheim77"}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r.text for r in replace_personal_data(docs, "secret").collect()]
+    assert len(got) == 3 and not any(v in t for t in got for v in texts.values())
+    assert sorted(t.split()[0] for t in got) == ["My", "Passwort", "password:"]
+
+
 def test_names_without_gendered_titles(spark):
     # All names are made up for this test.
     texts = [
-        "Mr. Zuber", "Dr. Adam Zuber", "We met Adam Zuber. Zuber left.", "We met Ottilwin Zuber.", "Prof. Dr. Kim B. Orlow",
+        "Mr. Zuber", "Dr. Adam Zuber", "We met Adam Zuber. Zuber left.", "Mr. Zuber left. We met Ottilwin Zuber.", "Prof. Dr. Kim B. Orlow",
         "Herr Dr. Zuber", "Dr. A. Zuber", "We met Kim Orlow.", "We met Emma Vandorf.",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -64,12 +74,29 @@ def test_names_without_gendered_titles(spark):
     kim, orlow = got[4].split()[2], got[4].split()[4]
     assert not {"Zuber", "Adam", "Kim", "Orlow"} & {family, given, kim, orlow}
     assert got[:8] == [
-        f"Mr. {family}", f"Dr. {given} {family}", f"We met {given} {family}. {family} left.", f"We met Ottilwin {family}.",
+        f"Mr. {family}", f"Dr. {given} {family}", f"We met {given} {family}. {family} left.", f"Mr. {family} left. We met Ottilwin {family}.",
         f"Prof. Dr. {kim} B. {orlow}", f"Herr Dr. {family}", f"Dr. A. {family}", f"We met {kim} {orlow}.",
     ]
     assert "Emma" not in got[8] and "Vandorf" not in got[8]
 
 
+def test_titled_names_leave_ordinary_words_of_other_texts(spark):
+    # All names are made up for this test.
+    texts = ["Dr. House and Mr. Brown came.", "The White House is in Brown County, near the Old House.", "Dr. Ottilwin Zuber", "Here is Ottilwin Zuber."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert got[1] == texts[1] and "House" not in got[0] and got[3] == f"Here is {got[2].removeprefix('Dr. ')}." and "Zuber" not in got[2]
+
+
+def test_short_addresses_run_out_of_their_shape(spark):
+    # Made-up addresses, more than there are surrogates of their shape.
+    docs = spark.range(3380).select(F.format_string(
+        "%s@%s.x%s", F.chr(97 + F.col("id") % 26), F.chr(97 + F.floor(F.col("id") / 26) % 26), F.chr(97 + F.floor(F.col("id") / 676))
+    ).alias("text"))
+    got = replace_personal_data(docs, "k").select("text")
+    assert got.distinct().count() == 3380 and got.intersect(docs).isEmpty()
+
+
 def test_many_names_stay_distinct(spark):
     docs = spark.range(6000).select(F.format_string("Mr. A%s", F.translate(F.col("id").cast("string"), "0123456789", "bcdefghijk")).alias("text"))
     assert replace_personal_data(docs, "k").select("text").distinct().count() == 6000
