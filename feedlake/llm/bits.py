@@ -66,8 +66,8 @@ def slot_counts(slots: Iterator[np.ndarray], most: int) -> Iterator[pa.RecordBat
         yield emit(held)
 
 
-def often_set(counts: DataFrame, bits: int, least: list[int]) -> list[np.ndarray]:
-    """For each number in ``least``, a filter of the slots that occur at least so often in ``slot_counts`` of all tasks."""
+def often_set(counts: DataFrame, bits: int, least: list[int]) -> np.ndarray:
+    """For each number in ``least``, a row with a filter of the slots that occur at least so often in ``slot_counts`` of all tasks."""
 
     def count(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         times = np.bincount(np.frombuffer(b"".join(parts["positions"]), np.uint16), minlength=1 << BLOCK_BITS)
@@ -76,4 +76,4 @@ def often_set(counts: DataFrame, bits: int, least: list[int]) -> list[np.ndarray
     filled = np.zeros((len(least), 1 << (bits - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
     for block, part in counts.groupBy("block").applyInPandas(count, "block int, bits binary").toLocalIterator():
         filled[:, block] = np.frombuffer(part, np.uint8).reshape(len(least), -1)
-    return list(filled.reshape(len(least), -1))
+    return filled.reshape(len(least), -1)

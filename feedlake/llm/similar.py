@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.bits import hash_filter, maybe_in, often_set, slot_counts
+from feedlake.llm.bits import BLOCK_BITS, hash_filter, maybe_in, often_set, slot_counts
 from feedlake.llm.components import connected_components
 from feedlake.llm.words import Texts, chunks, mix, span_hash, windows, words
 from feedlake.sources.workspace import materialize, staging
@@ -53,25 +53,30 @@ def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _order_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
+def _order_slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _frequent(texts: DataFrame, width: int) -> np.ndarray:
-    """Two filters of the shingles that occur more than once, and often, in the whole corpus."""
+    """Two filters of the shingles that occur more than once, and often, in the whole corpus.
+
+    They have about two bits for each word, up to ``ORDER_BITS``.
+    """
+    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    bits = min(ORDER_BITS, max(BLOCK_BITS, int(size // 3).bit_length()))
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from slot_counts(
-            (_order_slots(_shingles(part, width)[1]) for batch in batches for part in chunks(batch.column(0))), most=max(FREQUENT)
+            (_order_slots(_shingles(part, width)[1], bits) for batch in batches for part in chunks(batch.column(0))), most=max(FREQUENT)
         )
 
-    return np.stack(often_set(texts.mapInArrow(slots, "block int, positions binary"), ORDER_BITS, list(FREQUENT)))
+    return often_set(texts.mapInArrow(slots, "block int, positions binary"), bits, list(FREQUENT))
 
 
 def _token_sets(texts: Texts, width: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct shingles, rarest first: row, token, and per document size and set key."""
     row, hashes = _shingles(texts, width)
-    slot = _order_slots(hashes)
+    slot = _order_slots(hashes, (8 * ranks.shape[1]).bit_length() - 1)
     rank = sum((often[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 for often in ranks).astype(np.uint64)
     tokens = (rank << RANK_SHIFT) | (mix(hashes) >> (np.uint64(64) - RANK_SHIFT))
     order = np.lexsort((tokens, row))
@@ -291,12 +296,14 @@ def similar_groups(
             "id", "size", F.coalesce("root", "key").alias("root")
         )
         names = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("name"))
-        return materialize(
+        result = materialize(
             grouped.join(names, "root", "left").select(
                 F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                 F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("name")).alias("component_id"),
             )
         )
+    ranks.destroy()
+    return result
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
