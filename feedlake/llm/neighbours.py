@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedlake.sources.workspace import materialize, staging
 
 LEAF = 1000
-PARTITION_ROWS = 20_000
+SLICE_ROWS = 60_000
 SETTLED = 0.05
 
 Batches = Iterator[pa.RecordBatch]
@@ -73,21 +73,32 @@ def _merged(near: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.take_along_axis(near, best, 1), np.take_along_axis(distance, best, 1)
 
 
-def _leaves(k: int, seed: int, splits: int) -> Callable[[Batches], Batches]:
-    """Link the rows of a partition with their nearest in ``splits`` different sets of leaves."""
+def _numbered(direction: np.ndarray, bounds: np.ndarray) -> Callable[[Batches], Batches]:
+    """Give each row the number of its slice along a direction."""
 
     def run(batches: Batches) -> Batches:
-        parts = [(np.asarray(b.column(0)), _matrix(b.column(1)).astype(np.float32)) for b in batches if b.num_rows]
-        if not parts:
-            return
-        nodes, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
+        for batch in batches:
+            if batch.num_rows:
+                part = np.searchsorted(bounds, _matrix(batch.column(1)) @ direction, "right")
+                yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *batch.columns], ["slice", "node", "vector"])
+
+    return run
+
+
+def _leaves(k: int, seed: int, splits: int) -> Callable[[pa.Table], pa.Table]:
+    """Link the rows of a slice with their nearest in ``splits`` different sets of leaves."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        nodes = np.asarray(rows["node"])
+        vectors = _matrix(rows["vector"].combine_chunks()).astype(np.float32)
         rng = np.random.default_rng(seed)
         near, distance = _leaf_links(vectors, k, rng)
         for _ in range(splits - 1 if len(nodes) > LEAF else 0):
             more, far = _leaf_links(vectors, k, rng)
             near, distance = _merged(np.hstack((near, more)), np.hstack((distance, far)), k)
         real = np.isfinite(distance)
-        yield _edges(np.repeat(nodes, real.sum(axis=1)), nodes[near[real]], distance[real].astype(float))
+        return pa.Table.from_batches([_edges(np.repeat(nodes, real.sum(axis=1)), nodes[near[real]], distance[real].astype(float))])
 
     return run
 
@@ -136,12 +147,18 @@ def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 2,
     size = len((nodes.select("vector").first() or [[]])[0])
     found = None
     for tree in range(trees):
-        direction = np.random.default_rng(tree).normal(size=size).tolist()
+        direction = np.random.default_rng(tree).normal(size=size)
+        slices = 1 + count // SLICE_ROWS
         along = F.aggregate(
-            F.zip_with("vector", F.array(*map(F.lit, direction)), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+            F.zip_with("vector", F.array(*map(F.lit, direction.tolist())), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
+        )
+        # The slices are the same however the rows are partitioned.
+        cuts = [i / slices for i in range(1, slices)]
+        bounds = nodes.select(along.alias("along")).approxQuantile("along", cuts, 0.1 / slices) if cuts else []
+        numbered = nodes.select("node", "vector").mapInArrow(
+            _numbered(direction, np.array(bounds)), f"slice int, node long, {nodes.select('vector').schema.simpleString()[7:-1].replace(':', ' ', 1)}"
         )
-        parts = nodes.select("node", "vector").repartitionByRange(1 + count // PARTITION_ROWS, along)
-        links = parts.mapInArrow(_leaves(k, tree, splits), _EDGE)
+        links = numbered.groupBy("slice").applyInArrow(_leaves(k, tree, splits), _EDGE)
         found = links if found is None else found.union(links)
     best = found.groupBy("node", "other").agg(F.min("distance").alias("distance"))
     graph = stage(_nearest(best, k).withColumn("fresh", F.lit(True)))
@@ -150,7 +167,9 @@ def neighbour_graph(nodes: DataFrame, stage: Stage, k: int = 24, trees: int = 2,
         out = graph.select(F.col("node").alias("hub"), F.col("other").alias("member"), "fresh")
         back = _nearest(graph, k, by="other").select(F.col("other").alias("hub"), F.col("node").alias("member"), "fresh")
         groups = out.union(back).groupBy("hub", "member").agg(F.max("fresh").alias("fresh"))
-        met = groups.join(vectors, "member").select("hub", "member", "fresh", "vector")
+        # Hubs without a new link have introduced all their members already.
+        stirred = groups.where("fresh").select("hub").distinct()
+        met = groups.join(stirred, "hub", "left_semi").join(vectors, "member").select("hub", "member", "fresh", "vector")
         links = met.repartition("hub").sortWithinPartitions("hub").mapInArrow(_introduced(k), _EDGE)
         both = graph.select("node", "other", "distance", F.lit(False).alias("fresh")).union(
             links.withColumn("fresh", F.lit(True))
