@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import BYTE_VALUES, Texts, chunks, span_hash
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-CACHE_ENTRIES = 200_000
+#: Entries of the store of searched parts, divided by the number of segmentations each holds.
+CACHE_ENTRIES = 400_000
 DECODED_IDS = 1 << 17
 SPACE = "▁"
 
@@ -135,7 +136,7 @@ class PieceEncoder:
         self._known: dict[int, list[Path]] = {}
 
     def _parts(self, data: np.ndarray, hashes: list[int], start: np.ndarray, end: np.ndarray) -> list[list[Path]]:
-        if len(self._known) + len(hashes) > CACHE_ENTRIES:
+        if (len(self._known) + len(hashes)) * self.n > CACHE_ENTRIES:
             self._known.clear()
         raw, known = data.tobytes(), self._known
         for i, h in enumerate(hashes):
@@ -143,6 +144,10 @@ class PieceEncoder:
                 known[h] = self.lattice.best(raw[start[i]:end[i]].decode("utf-8", "replace"), self.n)
         return [known[h] for h in hashes]
 
+    def forget(self) -> None:
+        """Free the searched parts; a worker's next task may do other work."""
+        self._known.clear()
+
     def encode(self, texts: Texts) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """(text, rank from 0, score, ids) of the best segmentations of each text; an empty one has one without ids."""
         filled = np.diff(texts.offsets) > 0
@@ -188,7 +193,7 @@ class PieceEncoder:
         return [raw[a + 1:b] for a, b in zip(stops, stops[1:], strict=False)]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def piece_encoder(vocabulary: str, n: int = 1) -> PieceEncoder:
     """The Python worker's encoder for a vocabulary file."""
     return PieceEncoder(vocabulary, n)
@@ -206,6 +211,7 @@ def _encoded(vocabulary: str, n: int) -> Callable[[Batches], Batches]:
                      pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                     ["id", "rank", "score", "ids"],
                 )
+        encoder.forget()
 
     return run
 
