@@ -46,8 +46,6 @@ _MARKUP = re.compile(
 #: Elements nested deeper count as children of the last one, as in browsers.
 MOST_DEPTH = 256
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-
-
 _REST = re.compile(r"(?P<end>)(?P<tag>)(?P<text>.+)", re.DOTALL)
 
 
