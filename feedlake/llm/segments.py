@@ -6,9 +6,9 @@ that runs backward from the end; complete paths leave that search best first.
 
 No piece crosses certain pairs of neighbouring characters, such as a letter and
 the space after it, so a text's lattice falls into short independent parts.
-Each distinct part is searched once per Python worker; a text's best
-segmentations combine its parts' own, and only the parts that lose least by a
-change can differ from the best.
+The forward pass gives each distinct part's best path and what its second best
+would lose.  Only the few parts of a text that lose least by a change can differ
+from the best, so only those are searched for more paths.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import BYTE_VALUES, Texts, chunks, span_hash
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Entries of the store of searched parts, divided by the number of segmentations each holds.
-CACHE_ENTRIES = 400_000
+#: Parts whose best segmentation a Python worker keeps during a task.
+KEPT_PARTS = 200_000
 DECODED_IDS = 1 << 17
 SPACE = "▁"
+NOWHERE = float("-inf")
 
 Batches = Iterator[pa.RecordBatch]
 Path = tuple[float, tuple[int, ...]]
@@ -47,53 +48,81 @@ class Lattice:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
         self.pieces: dict[str, tuple] = {piece[:k]: () for piece in pieces for k in range(1, len(piece))}
         self.pieces.update({piece: (score, (i,)) for piece, (i, score) in pieces.items()})
+        self.longest = max(map(len, pieces), default=1)
         self.byte_ids = byte_ids
         self.byte_score = min((score for _, score in pieces.values()), default=0.0) - 10
 
+    def _spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """Score and ids of a character that is no piece, spelled in bytes."""
+        raw = character.encode("utf-8", "surrogatepass")
+        return self.byte_score * len(raw), tuple(self.byte_ids[b] for b in raw)
+
+    def forward(self, text: str) -> tuple[list[float], float, list[tuple[int, tuple[int, ...]]]]:
+        """Per position the best score and the last step that gives it, and the second best score of the whole text."""
+        size = len(text)
+        first = [0.0] + [NOWHERE] * size
+        second = [NOWHERE] * (size + 1)
+        steps: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
+        find = self.pieces.get
+        for start in range(size):
+            base, other = first[start], second[start]
+            end = start + 1
+            edge = find(text[start:end]) or self._spelled(text[start])
+            while edge is not None:  # else no piece begins like this
+                if edge:
+                    reached = base + edge[0]
+                    if reached > first[end]:
+                        changed = other + edge[0]
+                        second[end] = changed if changed > first[end] else first[end]
+                        first[end] = reached
+                        steps[end] = (start, edge[1])
+                    elif reached > second[end]:
+                        second[end] = reached
+                end += 1
+                if end > size:
+                    break
+                edge = find(text[start:end])
+        return first, second[size], steps
+
+    def top(self, text: str) -> tuple[float, float, tuple[int, ...]]:
+        """Score of the best segmentation, what the second best loses against it, and the best one's ids."""
+        scores, runner_up, steps = self.forward(text)
+        taken, at = [], len(text)
+        while at:
+            at, ids = steps[at]
+            taken.append(ids)
+        return scores[-1], scores[-1] - runner_up, tuple(i for ids in reversed(taken) for i in ids)
+
     def best(self, text: str, n: int) -> list[Path]:
         """Up to ``n`` (score, ids) of ``text``, best first; ties fall the same way on every run.
 
         As remaining costs are exact, each waiting entry stands for one complete
         path, so no more entries wait than paths are still wanted.
         """
-        size = len(text)
-        arriving: list[list[tuple[int, tuple[float, tuple[int, ...]]]]] = [[] for _ in range(size + 1)]
-        ahead = [0.0] + [float("-inf")] * size
+        ahead, _, _ = self.forward(text)
         find = self.pieces.get
-        for start in range(size):
-            base = ahead[start]
-            alone = False
-            for end in range(start + 1, size + 1):
-                found = find(text[start:end])
-                if found is None:  # no piece begins like this
-                    break
-                if found:
-                    alone = alone or end == start + 1
-                    arriving[end].append((start, found))
-                    reached = base + found[0]
-                    if reached > ahead[end]:
-                        ahead[end] = reached
-            if not alone:
-                raw = text[start].encode("utf-8", "surrogatepass")
-                score = self.byte_score * len(raw)
-                arriving[start + 1].append((start, (score, tuple(self.byte_ids[b] for b in raw))))
-                ahead[start + 1] = max(ahead[start + 1], base + score)
-        waiting: list[tuple[float, tuple[int, ...], int, float]] = [(-ahead[size], (), size, 0.0)]
+        serial = 0
+        waiting: list[tuple] = [(-ahead[-1], serial, len(text), 0.0, None)]
         paths: list[Path] = []
         while waiting and len(paths) < n:
-            _, ids, at, score = waiting.pop(0)
+            _, _, at, score, taken = waiting.pop(0)
             if at == 0:
-                paths.append((score, ids))
+                ids: list[int] = []
+                while taken:
+                    ids += taken[0]
+                    taken = taken[1]
+                paths.append((score, tuple(ids)))
                 continue
             wanted = n - len(paths)
-            for start, (gain, piece) in arriving[at]:
-                total = score + gain
-                cost = -(total + ahead[start])
-                if len(waiting) < wanted:
-                    insort(waiting, (cost, piece + ids, start, total))
-                elif cost <= waiting[-1][0]:
-                    insort(waiting, (cost, piece + ids, start, total))
-                    waiting.pop()
+            for start in range(max(0, at - self.longest), at):
+                edge = find(text[start:at]) or (self._spelled(text[start]) if start == at - 1 else None)
+                if edge:
+                    total = score + edge[0]
+                    cost = -(total + ahead[start])
+                    if len(waiting) < wanted or cost < waiting[-1][0]:
+                        serial += 1
+                        insort(waiting, (cost, serial, start, total, (edge[1], taken)))
+                        del waiting[wanted:]
         return paths
 
 
@@ -133,20 +162,30 @@ class PieceEncoder:
         self.lattice = Lattice(pieces, byte_ids)
         self._bytes = np.frombuffer(b"".join(texts), np.uint8)
         self._ends = np.cumsum([0, *map(len, texts)])
-        self._known: dict[int, list[Path]] = {}
-
-    def _parts(self, data: np.ndarray, hashes: list[int], start: np.ndarray, end: np.ndarray) -> list[list[Path]]:
-        if (len(self._known) + len(hashes)) * self.n > CACHE_ENTRIES:
-            self._known.clear()
-        raw, known = data.tobytes(), self._known
-        for i, h in enumerate(hashes):
-            if h not in known:
-                known[h] = self.lattice.best(raw[start[i]:end[i]].decode("utf-8", "replace"), self.n)
-        return [known[h] for h in hashes]
+        self._recent: dict[int, tuple[float, float, tuple[int, ...]]] = {}
+        self._older: dict[int, tuple[float, float, tuple[int, ...]]] = {}
+
+    def _tops(self, raw: bytes, hashes: list[int], start: list[int], end: list[int]) -> list[tuple]:
+        """Score, loss of the second best and ids of each distinct part."""
+        tops = []
+        for h, a, b in zip(hashes, start, end, strict=True):
+            top = self._recent.get(h)
+            if top is None:
+                top = self._older.pop(h, None) or self.lattice.top(raw[a:b].decode("utf-8", "replace"))
+                if len(self._recent) >= KEPT_PARTS // 2:
+                    self._recent, self._older = {}, self._recent
+                self._recent[h] = top
+            tops.append(top)
+        return tops
+
+    def _others(self, part: str, score: float, ids: tuple[int, ...]) -> list[Path]:
+        """Loss and ids of a part's best segmentations after its very best."""
+        paths = self.lattice.best(part, self.n)
+        return [(score - other, path) for other, path in paths if path != ids][:self.n - 1]
 
     def forget(self) -> None:
         """Free the searched parts; a worker's next task may do other work."""
-        self._known.clear()
+        self._recent, self._older = {}, {}
 
     def encode(self, texts: Texts) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """(text, rank from 0, score, ids) of the best segmentations of each text; an empty one has one without ids."""
@@ -162,25 +201,32 @@ class PieceEncoder:
         part, hashes = pd.factorize(span_hash(BYTE_VALUES[data], start, end))
         one = np.empty(len(hashes), np.int64)
         one[part[::-1]] = np.arange(len(part))[::-1]
-        paths = self._parts(data, hashes.tolist(), start[one], end[one])
-        size = np.fromiter((len(p[0][1]) for p in paths), np.int64, len(paths))
-        flat = np.fromiter((i for p in paths for i in p[0][1]), np.int32, size.sum())
+        raw, begins, stops = data.tobytes(), start[one].tolist(), end[one].tolist()
+        tops = self._tops(raw, hashes.tolist(), begins, stops)
+        score, loss = (np.fromiter((t[k] for t in tops), float, len(tops)) for k in (0, 1))
+        size = np.fromiter((len(t[2]) for t in tops), np.int64, len(tops))
+        flat = np.fromiter((i for t in tops for i in t[2]), np.int32, size.sum())
         begin = np.cumsum(size) - size
-        loss = np.fromiter((p[0][0] - p[1][0] if len(p) > 1 else np.inf for p in paths), float, len(paths))
-        score = np.fromiter((p[0][0] for p in paths), float, len(paths))
         bounds = np.searchsorted(start, offsets)
+        searched: dict[int, list[Path]] = {}
         for text in range(len(offsets) - 1):
             own = part[bounds[text]:bounds[text + 1]]
             sizes = size[own]
             ends = np.cumsum(sizes)
             ids = flat[np.repeat(begin[own] - ends + sizes, sizes) + np.arange(sizes.sum())]
             total = float(score[own].sum())
-            near = np.argsort(loss[own], kind="stable")[:self.n - 1] if self.n > 1 else []
-            changes = [(int(k), [paths[own[k]][0][0] - p[0] for p in paths[own[k]][1:]]) for k in near]
+            others = {}
+            for k in np.argsort(loss[own], kind="stable")[:self.n - 1].tolist():
+                p = int(own[k])
+                if loss[p] < np.inf:
+                    if p not in searched:
+                        searched[p] = self._others(raw[begins[p]:stops[p]].decode("utf-8", "replace"), tops[p][0], tops[p][2])
+                    others[k] = searched[p]
+            changes = [(k, [lost for lost, _ in paths]) for k, paths in others.items()]
             for rank, (cost, taken) in enumerate(_combined(changes, self.n)):
                 pieces, at = [], 0
                 for k, alternative in sorted(taken):
-                    pieces += [ids[at:ends[k] - sizes[k]], np.array(paths[own[k]][alternative][1], np.int32)]
+                    pieces += [ids[at:ends[k] - sizes[k]], np.array(others[k][alternative - 1][1], np.int32)]
                     at = ends[k]
                 yield text, rank, total - cost, np.concatenate((*pieces, ids[at:]))
 

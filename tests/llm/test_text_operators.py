@@ -6,7 +6,9 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from feedlake.llm.language import fit_languages, identify_language
@@ -14,7 +16,7 @@ from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import fit_quality, judge_quality, keep_good
 from feedlake.llm.queries import best_segmentations
 from feedlake.llm.repeats import cut_repeats, remove_repeats
-from feedlake.llm.segments import Lattice, decode_pieces, encode_pieces
+from feedlake.llm.segments import Lattice, decode_pieces, default_pieces, encode_pieces
 from feedlake.llm.similar import _block_pairs, _in_blocks, one_per_group, similar_groups
 from feedlake.llm.tokens import default_vocabulary
 
@@ -104,6 +106,25 @@ def test_segmentations_match_listing_all_of_them():
     assert len(set(best)) == 6
 
 
+def test_whole_texts_have_the_best_of_all_segmentations(spark):
+    model = SentencePieceProcessor(model_file=default_pieces())
+    scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())}
+
+    def cuts(text: str) -> list[float]:
+        if not text:
+            return [0.0]
+        ends = [k for k in range(1, len(text) + 1) if text[:k] in scores]
+        return [scores[text[:k]] + rest for k in ends for rest in cuts(text[k:])]
+
+    texts = ["a", "to be", "an ant, an ant", "banana", "is it so", "été à", "a  b"]
+    rows = encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), n=8).collect()
+    for i, text in enumerate(texts):
+        found = sorted((r["rank"], r.score) for r in rows if r.doc_id == i)
+        expected = sorted(cuts("▁" + text.replace(" ", "▁")), reverse=True)[:8]
+        assert [s for _, s in found] == pytest.approx(expected)
+        assert len({tuple(r.ids) for r in rows if r.doc_id == i}) == len(expected)
+
+
 def test_pieces_spell_the_text_again(documents, texts):
     rows = decode_pieces(encode_pieces(documents, n=3)).collect()
     assert {(r.doc_id, r.text) for r in rows} == {(i, t or "") for i, t in texts}
