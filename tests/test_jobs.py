@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.plans import daily, silver, state
 from feedlake.operators.history import post_latest_state
+from feedlake.schemas import SILVER_POPULAR
 from feedlake.sources import lake
 from tests.compare import diff_rows
 
@@ -58,6 +59,29 @@ def test_upsert_is_idempotent_and_matches_latest_rows(spark, sf0001, tmp_path):
     assert not diff_rows(final, [tuple(r) for r in want.collect()])
 
 
+def test_a_merged_day_rewrites_only_the_dates_its_posts_leave(spark, tmp_path):
+    def seen(*rows):
+        own = {"post_id": F.col("p"), "score": F.col("s"), "created_date": F.to_date("d")}
+        columns = [own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SILVER_POPULAR]
+        return spark.createDataFrame(rows, "p string, s long, d string").select(*columns)
+
+    def stored():
+        return {(r.post_id, r.score, str(r.created_date)) for r in state.current_state(spark, root).collect()}
+
+    root = str(tmp_path / "state")
+    state.init_post_state(spark, root, seen(("a", 1, "2024-01-01"), ("b", 2, "2024-01-02"), ("c", 3, "2024-01-03"), ("e", 9, "2024-01-04")))
+    assert state.merge_post_day(spark, root, seen(("b", 1, "2024-01-04"), ("d", 5, "2024-01-04"), ("d", 5, "2024-01-04")), "20240104")
+    want = {("a", 1, "2024-01-01"), ("c", 3, "2024-01-03"), ("e", 9, "2024-01-04"), ("b", 1, "2024-01-04"), ("d", 5, "2024-01-04")}
+    assert stored() == want
+    assert [f.name for f in (tmp_path / "state/post_state/v=1").iterdir() if f.is_dir()] == ["created_date=2024-01-04"]
+    assert not state.merge_post_day(spark, root, seen(("a", 7, "2024-01-04")), "20240104")
+    # A late day brings a new post and loses against what was seen after it.
+    assert state.merge_post_day(spark, root, seen(("c", 8, "2024-01-02"), ("f", None, "2024-01-02")), "20240102")
+    assert stored() == want | {("f", None, "2024-01-02")}
+    assert state.merge_post_day(spark, root, seen(), "20240105")
+    assert stored() == want | {("f", None, "2024-01-02")}
+
+
 def test_gildings_are_ordered_by_gold_across_files(spark, sf0001, tmp_path):
     import pyarrow.parquet as pq
 
