@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from feedlake.sources.workspace import materialize, staging
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+# Groups that may repeat without limit are possessive: others take stack for each repetition.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _GAP = r"[ \u00a0.-]"
 _ALONE = r"(?<![\p{L}\p{N}+])(?<!\d[./:,-])"
 PHONE = "|".join((
@@ -79,14 +80,14 @@ NEUTRAL_TITLES = (
 )
 _NAME = r"\p{Lu}[\p{L}'’-]+"
 _TITLE = rf"(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES)})(?!\p{{L}})"
-_TITLES = rf"(?:{_TITLE}(?:\. ?| ))+(?:\p{{Lu}}\. ?)*"
+_TITLES = rf"(?:{_TITLE}(?:\. ?| ))++(?:\p{{Lu}}\. ?)*+"
 _FIRST = rf"(?!{_TITLE}){_NAME}"
 _NEXT = rf"(?:(?: \p{{Lu}}\.)? {_FIRST})"
 PERSON = rf"(?<!\p{{L}}){_TITLES}{_FIRST}{_NEXT}{{0,2}}"
 #: Two capitalised words and more, without a leading article or preposition.
 UNTITLED = (
     r"(?<![\p{L}'’-])(?!(?:The|An?|In|On|At|Of|To|By|For|From|And|Or|But|De[rmns]|Die|Das|Eine?|Im|Am|Und|L[ae]s?|Une?|El|Los|En|Y|Et|В|На|И) )"
-    rf"{_FIRST}{_NEXT}+"
+    rf"{_FIRST}{_NEXT}++"
 )
 #: Common given names that are hardly ever other words.
 GIVEN_NAMES = {
@@ -211,9 +212,9 @@ def _untitled(texts: DataFrame, stage) -> DataFrame:
     given = texts.sparkSession.range(1).select(F.inline(common))
 
     def pairs(words: Column, name: Callable[[Column], Column]) -> Column:
-        return F.transform(
-            F.slice(words, F.lit(2), F.size(words)),
-            lambda word, i: F.struct(name(F.get(words, i)).alias("first"), name(word).alias("second"), F.get(words, i).alias("_word")),
+        return F.zip_with(
+            F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words)),
+            lambda word, following: F.struct(name(word).alias("first"), name(following).alias("second"), word.alias("_word")),
         )
 
     titled = texts.where(F.col("text").rlike(PERSON)).select(F.explode(_persons(F.col("text"))).alias("p"))

@@ -31,6 +31,16 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert replace_personal_data(docs, "other").where("doc_id = 1").first().text != got[1].text
 
 
+def test_personal_data_after_long_runs_of_alike_parts(spark):
+    # Made-up texts: capitalised words, titles, initials and parts of a host name in runs of many thousands.
+    runs = ["Upper Case " * 5000, "Dr. " * 9000 + "Quentzal ", "Dr. " + "A. " * 9000 + "Quentzal ", "x@" + "y." * 9000 + "org "]
+    docs = spark.createDataFrame([(i, f"{run}, 555-123-4567") for i, run in enumerate(runs)], "doc_id long, text string")
+    got = replace_personal_data(docs, "secret").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in got] == [1, 2, 2, 2]
+    assert not any("Quentzal" in r.text or "x@" in r.text or "555-123-4567" in r.text for r in got)
+    assert got[0].text.startswith(runs[0])
+
+
 def test_personal_data_in_many_formats(spark):
     # All names, numbers and addresses are made up for this test.
     private = [
