@@ -156,10 +156,11 @@ def scrub_deleted(spark: SparkSession, root: str, fmt: str = "parquet") -> DataF
         dirty = ~F.col("author").eqNullSafe(F.lit(DELETED))
         for c in private:
             dirty = dirty | F.col(c).isNotNull()
-        touched = scan(table).join(deleted, "_post", "left_semi")
-        counts = touched.groupBy(F.col("_post").alias("post_id"), part_col).agg(
+        # Counted before the join, which then moves no texts.
+        marks = scan(table).groupBy(F.col("_post"), part_col).agg(
             F.count(F.lit(1)).alias("row_count"), F.count(F.when(dirty, 1)).alias("changed_rows")
         )
+        counts = marks.join(deleted, "_post", "left_semi").withColumnRenamed("_post", "post_id")
         stored = lake.path(root, "_rewrite", f"{table}_counts")
         counts.write.mode("overwrite").parquet(stored)
         counts = spark.read.schema(counts.schema).parquet(stored)
