@@ -7,13 +7,16 @@ hashes, counted in Spark.
 
 Most windows occur once, so a lossless first pass tells where repeats can be:
 each window is named by the smallest hash among the short word groups inside
-it.  Equal windows have equal names, neighbouring windows mostly share one, and
-only windows whose name occurs in several documents are counted in full.
+it.  Equal windows have equal names, and neighbouring windows mostly share one:
+they form a run.  Where a smaller document holds a whole run, all its windows are
+removed at once.  Windows are compared one by one only in the first document of
+each run, and only where runs of one name differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.bits import hash_filter, maybe_in
-from feedlake.llm.words import SEPARATOR, Texts, Words, chunks, windows, words
+from feedlake.llm.words import SEPARATOR, Texts, Words, chunks, span_hash, windows, words
 from feedlake.sources.workspace import materialize, staging
 
 GROUP_WORDS = 10
@@ -47,37 +50,79 @@ def _named_windows(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return start[inside], least[start[inside]]
 
 
+class Runs(NamedTuple):
+    """Consecutive windows under one name, at most as many as a window has words."""
+
+    row: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    name: np.ndarray
+
+
+def _runs(found: Words, width: int) -> Runs:
+    start, names = _named_windows(found, width)
+    row = found.row[start]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (names[1:] != names[:-1])
+    at = np.arange(len(row))
+    at = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % width == 0)
+    return Runs(row[at], start[at], np.diff(np.append(at, len(row))), names[at])
+
+
+def _run_hashes(found: Words, runs: Runs, width: int) -> np.ndarray:
+    """A hash of all the words that the windows of each run cover."""
+    return span_hash(found.hash, runs.start, runs.start + runs.count + width - 1)
+
+
 def _names(width: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            ids = batch.column(0)
+            for texts in chunks(batch.column(1)):
+                runs = _runs(words(texts), width)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(runs.row + texts.first)), pa.array(runs.name.view(np.int64))], ["id", "name"]
+                )
+
+    return run
+
+
+def _places(batch: pa.RecordBatch, texts: Texts, found: Words, row: np.ndarray, start: np.ndarray) -> list[pa.Array]:
+    """Ids, and tags joined with the place of a word in its document."""
+    tag = np.asarray(batch.column(2).slice(texts.first, len(texts.offsets) - 1))[row]
+    place = start - np.searchsorted(found.row, row)
+    return [batch.column(0).take(pa.array(row + texts.first)), pa.array((tag << _PLACE_BITS) | place)]
+
+
+def _repeatable_runs(width: int, repeated) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
             for texts in chunks(batch.column(1)):
                 found = words(texts)
-                start, names = _named_windows(found, width)
-                row = found.row[start]
-                new = np.ones(len(row), bool)
-                new[1:] = (row[1:] != row[:-1]) | (names[1:] != names[:-1])
+                runs = _runs(found, width)
+                runs = Runs(*(part[maybe_in(repeated.value, runs.name)] for part in runs))
+                hashes = _run_hashes(found, runs, width)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row[new] + texts.first)), pa.array(names[new].view(np.int64))], ["id", "name"]
+                    [pa.array(runs.name.view(np.int64)), pa.array(hashes.view(np.int64)),
+                     *_places(batch, texts, found, runs.row, runs.start), pa.array(runs.count - 1)],
+                    ["name", "run", "id", "place", "more"],
                 )
 
     return run
 
 
-def _repeatable_windows(width: int, repeated) -> Callable[[Batches], Batches]:
+def _windows_of_runs(width: int, wanted) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for texts in chunks(batch.column(1)):
                 found = words(texts)
-                start, names = _named_windows(found, width)
-                start = start[maybe_in(repeated.value, names)]
-                hashes = windows(found.row, found.hash, width)
-                row = found.row[start]
-                first = np.searchsorted(found.row, row)
-                tag = np.asarray(batch.column(2).slice(texts.first, len(texts.offsets) - 1))[row]
+                runs = _runs(found, width)
+                own = np.asarray(batch.column(3).slice(texts.first, len(texts.offsets) - 1)).view(np.uint64)[runs.row]
+                runs = Runs(*(part[maybe_in(wanted.value, _run_hashes(found, runs, width) ^ own)] for part in runs))
+                before = np.cumsum(runs.count) - runs.count
+                start = np.repeat(runs.start - before, runs.count) + np.arange(runs.count.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[1][np.searchsorted(hashes[0], start)].view(np.int64)),
-                     batch.column(0).take(pa.array(row + texts.first)), pa.array((tag << _PLACE_BITS) | (start - first))],
+                    [pa.array(span_hash(found.hash, start, start + width).view(np.int64)),
+                     *_places(batch, texts, found, np.repeat(runs.row, runs.count), start)],
                     ["window", "id", "place"],
                 )
 
@@ -152,18 +197,31 @@ def _place(text_col: str) -> Column:
 
 def _repeated_starts(docs: DataFrame, id_col: str, text_col: str, width: int, stage) -> DataFrame:
     """(id, tag, starts): first words of the removed windows of each text that has any."""
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _place(text_col).alias("tag")).where(
-        "id is not null and text is not null"
-    )
+    known = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), _place(text_col).alias("tag"), F.xxhash64(id_col).alias("own")
+    ).where("id is not null and text is not null")
     id_type = known.schema["id"].dataType.simpleString()
     spread = (F.min("id").alias("low"), F.max("id").alias("high"))
     names = known.select("id", "text").mapInArrow(_names(width), f"id {id_type}, name long")
     repeated = hash_filter(names.groupBy("name").agg(*spread).where("low < high").select("name"))
-    found = stage(known.mapInArrow(_repeatable_windows(width, repeated), f"window long, id {id_type}, place long"))
+
+    runs = stage(known.mapInArrow(_repeatable_runs(width, repeated), f"name long, run long, id {id_type}, place long, more long"))
+    known_runs = stage(runs.groupBy("run").agg(F.first("name").alias("name"), *spread))
+    whole = runs.join(known_runs.where("low < high").select("run", "low"), "run").where("id > low").select(
+        "id", F.explode(F.array("place", F.col("place") + F.col("more"))).alias("place")
+    )
+
+    differing = known_runs.groupBy("name").agg(
+        F.min("run").alias("one"), F.max("run").alias("other"), F.min("low").alias("low"), F.max("high").alias("high")
+    ).where("one < other and low < high")
+    wanted = hash_filter(known_runs.join(differing.select("name"), "name", "left_semi").select(
+        F.col("run").bitwiseXOR(F.xxhash64("low"))
+    ))
+    found = stage(known.mapInArrow(_windows_of_runs(width, wanted), f"window long, id {id_type}, place long"))
     first = found.groupBy("window").agg(*spread).where("low < high").select("window", "low")
+    single = found.join(first, "window").where("id > low").select("id", "place")
     return stage(
-        found.join(first, "window").where("id > low")
-        .groupBy("id", F.shiftright("place", _PLACE_BITS).alias("tag"))
+        whole.union(single).groupBy("id", F.shiftright("place", _PLACE_BITS).alias("tag"))
         .agg(F.collect_list(F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1)).alias("starts"))
     )
 

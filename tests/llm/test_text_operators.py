@@ -15,7 +15,7 @@ from feedlake.llm.language import fit_languages, identify_language
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import fit_quality, judge_quality, keep_good
 from feedlake.llm.queries import best_segmentations
-from feedlake.llm.repeats import cut_repeats, remove_repeats
+from feedlake.llm.repeats import _repeated_starts, cut_repeats, remove_repeats
 from feedlake.llm.segments import Lattice, decode_pieces, default_pieces, encode_pieces
 from feedlake.llm.similar import _block_pairs, _in_blocks, one_per_group, similar_groups
 from feedlake.llm.tokens import default_vocabulary
@@ -76,6 +76,26 @@ def test_repeats_match_comparing_all_windows(documents, texts):
     assert cut == {i: want[i][2] if want[i][1] else text for i, text in texts if not want[i][1] or want[i][2]}
 
 
+def test_copied_passages_are_stored_as_runs(spark):
+    base = [f"w{k * k % 997}" for k in range(400)]
+    texts = [(i, " ".join([*base[:i * 7], f"edit{i % 4}", *base[i * 7:]] if i % 3 else base)) for i in range(1, 41)]
+    held = []
+
+    def stage(df):
+        held.append(df.cache().count())
+        return df
+
+    starts = _repeated_starts(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text", 50, stage).collect()
+    seen, want = set(), {}
+    for i, text in texts:
+        w = text.split(" ")
+        own = [tuple(w[k:k + 50]) for k in range(len(w) - 49)]
+        want[i] = {j for k, window in enumerate(own) if window in seen for j in range(k, k + 50)}
+        seen.update(own)
+    assert {r.id: {j for k in r.starts for j in range(k, k + 50)} for r in starts} == {i: gone for i, gone in want.items() if gone}
+    assert max(held) < 40 * 350 / 2  # all documents have over 40 * 350 windows
+
+
 def test_packing_keeps_every_id_in_few_full_sequences(documents, texts):
     tokenizer = Tokenizer.from_file(default_vocabulary())
     rows = pack_documents(documents, capacity=256).orderBy("sequence_id", "offset").collect()
