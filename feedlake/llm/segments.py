@@ -17,6 +17,7 @@ import os
 from bisect import insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,14 +28,20 @@ from pyspark.sql import functions as F
 from feedlake.llm.words import BYTE_VALUES, Texts, chunks, span_hash
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Parts whose best segmentation a Python worker keeps during a task.
-KEPT_PARTS = 200_000
+#: Bytes of distinct parts that are segmented together, and the longest part among them.
+TOGETHER = 1 << 16
+LONG_PART = 1024
 DECODED_IDS = 1 << 17
 SPACE = "▁"
 NOWHERE = float("-inf")
+#: More than sums of the same scores in another order differ by.
+ROUNDING = 1e-6
+#: Bytes of the UTF-8 character that starts with a byte; 0 inside a character.
+WIDTH = np.repeat(np.array([1, 0, 2, 3, 4], np.int8), [0x80, 0x40, 0x20, 0x10, 0x10])
 
 Batches = Iterator[pa.RecordBatch]
 Path = tuple[float, tuple[int, ...]]
+Change = tuple[float, tuple[tuple[int, int], ...]]
 
 
 def default_pieces() -> str:
@@ -126,13 +133,93 @@ class Lattice:
         return paths
 
 
-def _combined(changes: list[tuple[int, list[float]]], n: int) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
-    """The ``n`` cheapest sets of (part, alternative) changes, given each part's losses against its best."""
-    best: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-    for part, losses in changes:
-        more = [(cost + loss, (*taken, (part, k + 1))) for cost, taken in best for k, loss in enumerate(losses)]
-        best = sorted(best + more)[:n]
-    return best
+class Tops(NamedTuple):
+    """The best segmentation of each of many parts: ``size`` ids of ``flat`` from ``begin``."""
+
+    score: np.ndarray
+    loss: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
+    flat: np.ndarray
+
+
+class PieceTree:
+    """Takes the forward pass of ``Lattice`` over many short parts at once, with the same sums and ties."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        known = {piece.encode(): found for piece, found in pieces.items()}
+        inner = dict.fromkeys([b"", *(piece[:k] for piece in known for k in range(1, len(piece)))])
+        nodes = {start: n for n, start in enumerate([*inner, *(piece for piece in known if piece not in inner)])}
+        self.inner = len(inner)
+        self.after = np.full((len(inner), 256), len(nodes), np.int32)
+        self.piece = np.full(len(nodes) + 1, -1, np.int32)
+        self.score = np.zeros(len(nodes) + 1)
+        for start, n in nodes.items():
+            if start:
+                self.after[nodes[start[:-1]], start[-1]] = n
+            if start in known:
+                self.piece[n], self.score[n] = known[start]
+
+    def _edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length and node of every piece in ``data`` that ends by its start's ``stop``."""
+        at, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int32), 0, []
+        while len(at):
+            node = self.after[node, data[at + length]]
+            length += 1
+            hit = self.piece[node] >= 0
+            found.append((at[hit], np.full(np.count_nonzero(hit), length), node[hit]))
+            on = (node < self.inner) & (at + length < stop[at])
+            at, node = at[on], node[on]
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+    def tops(self, data: np.ndarray, sizes: np.ndarray) -> tuple[Tops, np.ndarray]:
+        """The best segmentations of consecutive parts, and which parts hold a character that is no piece.
+
+        What is found for those parts is incomplete.
+        """
+        ends = np.cumsum(sizes)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        start, length, node = self._edges(data, ends[row])
+        spelled = WIDTH[data] > 0
+        spelled[start[length == WIDTH[data[start]]]] = False
+        unknown = np.bincount(row[spelled], minlength=len(sizes)) > 0
+
+        # A part has one place more than bytes, so each part before moves its places by one.
+        depth = start - (ends - sizes)[row[start]]
+        order = np.argsort(depth.astype(np.uint16), kind="stable")
+        source, node = (start + row[start])[order], node[order]
+        target, weight = source + length[order], self.score[node]
+        last = ends + np.arange(len(sizes))
+        origin = last - sizes
+        first, second = np.full((2, len(data) + len(sizes)), NOWHERE)
+        step = np.zeros(len(first), np.int64)
+        first[origin] = 0.0
+        bounds = np.cumsum(np.bincount(depth)).tolist()
+        for a, b in zip([0, *bounds], bounds, strict=False):  # edges from one depth never end at the same place
+            s, e, w = source[a:b], target[a:b], weight[a:b]
+            reached, changed, best = first[s] + w, second[s] + w, first[e]
+            better = reached > best
+            second[e] = np.where(better, np.maximum(changed, best), np.maximum(second[e], reached))
+            first[e] = np.where(better, reached, best)
+            step[e[better]] = np.arange(a, b)[better]
+
+        first[last[unknown]] = 0.0
+        taken = np.zeros(len(first), bool)
+        at, left = last[~unknown], origin[~unknown]
+        while len(at):
+            taken[at] = True
+            at = source[step[at]]
+            at, left = at[at > left], left[at > left]
+        count = np.concatenate(([0], np.cumsum(taken)))
+        begin = count[origin]
+        return Tops(first[last], first[last] - second[last], begin, count[last + 1] - begin, self.piece[node[step[taken]]]), unknown
+
+
+def _changed(best: list[Change], part: int, losses: list[float], n: int) -> list[Change]:
+    """The ``n`` cheapest sets of (part, alternative) changes once one more part may change at the given losses."""
+    most = best[-1][0] if len(best) == n else np.inf
+    more = [(cost + loss, (*taken, (part, k + 1))) for cost, taken in best for k, loss in enumerate(losses) if cost + loss <= most]
+    return sorted(best + more)[:n]
 
 
 class PieceEncoder:
@@ -159,34 +246,38 @@ class PieceEncoder:
             texts.append(raw)
         joined[0x80:] = joined[:, 0x80:] = True
         self.n, self.cut = n, ~joined
-        self.lattice = Lattice(pieces, byte_ids)
-        self._bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self._ends = np.cumsum([0, *map(len, texts)])
-        self._recent: dict[int, tuple[float, float, tuple[int, ...]]] = {}
-        self._older: dict[int, tuple[float, float, tuple[int, ...]]] = {}
-
-    def _tops(self, raw: bytes, hashes: list[int], start: list[int], end: list[int]) -> list[tuple]:
-        """Score, loss of the second best and ids of each distinct part."""
-        tops = []
-        for h, a, b in zip(hashes, start, end, strict=True):
-            top = self._recent.get(h)
-            if top is None:
-                top = self._older.pop(h, None) or self.lattice.top(raw[a:b].decode("utf-8", "replace"))
-                if len(self._recent) >= KEPT_PARTS // 2:
-                    self._recent, self._older = {}, self._recent
-                self._recent[h] = top
-            tops.append(top)
-        return tops
+        self.lattice, self.tree = Lattice(pieces, byte_ids), PieceTree(pieces)
+        self._texts = pa.array(texts, pa.binary())
+
+    def _tops(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Tops:
+        """The best segmentation of each part ``data[start:end]``."""
+        sizes = end - start
+        tops = Tops(np.zeros(len(sizes)), np.zeros(len(sizes)), *np.zeros((2, len(sizes)), np.int64), np.zeros(0, np.int32))
+        alone, flat, filled = [np.flatnonzero(sizes > LONG_PART)], [tops.flat], 0
+        short = np.flatnonzero(sizes <= LONG_PART)
+        for some in np.split(short, np.flatnonzero(np.diff(np.cumsum(sizes[short]) // TOGETHER)) + 1):
+            if len(some):
+                ends = np.cumsum(sizes[some])
+                taken = np.repeat(start[some] - ends + sizes[some], sizes[some]) + np.arange(ends[-1])
+                found, unknown = self.tree.tops(data[taken], sizes[some])
+                for column, values in zip(tops[:4], found[:4], strict=True):
+                    column[some] = values
+                tops.begin[some] += filled
+                filled += len(found.flat)
+                flat.append(found.flat)
+                alone.append(some[unknown])
+        for k in np.concatenate(alone).tolist():
+            tops.score[k], tops.loss[k], ids = self.lattice.top(data[start[k]:end[k]].tobytes().decode("utf-8", "replace"))
+            tops.begin[k], tops.size[k] = filled, len(ids)
+            filled += len(ids)
+            flat.append(np.array(ids, np.int32))
+        return tops._replace(flat=np.concatenate(flat))
 
     def _others(self, part: str, score: float, ids: tuple[int, ...]) -> list[Path]:
         """Loss and ids of a part's best segmentations after its very best."""
         paths = self.lattice.best(part, self.n)
         return [(score - other, path) for other, path in paths if path != ids][:self.n - 1]
 
-    def forget(self) -> None:
-        """Free the searched parts; a worker's next task may do other work."""
-        self._recent, self._older = {}, {}
-
     def encode(self, texts: Texts) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """(text, rank from 0, score, ids) of the best segmentations of each text; an empty one has one without ids."""
         filled = np.diff(texts.offsets) > 0
@@ -201,12 +292,7 @@ class PieceEncoder:
         part, hashes = pd.factorize(span_hash(BYTE_VALUES[data], start, end))
         one = np.empty(len(hashes), np.int64)
         one[part[::-1]] = np.arange(len(part))[::-1]
-        raw, begins, stops = data.tobytes(), start[one].tolist(), end[one].tolist()
-        tops = self._tops(raw, hashes.tolist(), begins, stops)
-        score, loss = (np.fromiter((t[k] for t in tops), float, len(tops)) for k in (0, 1))
-        size = np.fromiter((len(t[2]) for t in tops), np.int64, len(tops))
-        flat = np.fromiter((i for t in tops for i in t[2]), np.int32, size.sum())
-        begin = np.cumsum(size) - size
+        score, loss, begin, size, flat = self._tops(data, start[one], end[one])
         bounds = np.searchsorted(start, offsets)
         searched: dict[int, list[Path]] = {}
         for text in range(len(offsets) - 1):
@@ -216,14 +302,18 @@ class PieceEncoder:
             ids = flat[np.repeat(begin[own] - ends + sizes, sizes) + np.arange(sizes.sum())]
             total = float(score[own].sum())
             others = {}
+            best: list[Change] = [(0.0, ())]
             for k in np.argsort(loss[own], kind="stable")[:self.n - 1].tolist():
                 p = int(own[k])
-                if loss[p] < np.inf:
-                    if p not in searched:
-                        searched[p] = self._others(raw[begins[p]:stops[p]].decode("utf-8", "replace"), tops[p][0], tops[p][2])
-                    others[k] = searched[p]
-            changes = [(k, [lost for lost, _ in paths]) for k, paths in others.items()]
-            for rank, (cost, taken) in enumerate(_combined(changes, self.n)):
+                if loss[p] == np.inf or (len(best) == self.n and loss[p] > best[-1][0] + ROUNDING):
+                    break  # this part and those after it lose more than all that is wanted
+                if p not in searched:
+                    raw = data[start[one[p]]:end[one[p]]].tobytes()
+                    ids_of_best = tuple(flat[begin[p]:begin[p] + size[p]].tolist())
+                    searched[p] = self._others(raw.decode("utf-8", "replace"), float(score[p]), ids_of_best)
+                others[k] = searched[p]
+                best = _changed(best, k, [lost for lost, _ in searched[p]], self.n)
+            for rank, (cost, taken) in enumerate(best):
                 pieces, at = [], 0
                 for k, alternative in sorted(taken):
                     pieces += [ids[at:ends[k] - sizes[k]], np.array(others[k][alternative - 1][1], np.int32)]
@@ -232,11 +322,10 @@ class PieceEncoder:
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The texts of consecutive runs of ``lengths`` ids."""
-        size = self._ends[ids + 1] - self._ends[ids]
-        ends = np.cumsum(size)
-        raw = self._bytes[np.repeat(self._ends[ids] - ends + size, size) + np.arange(size.sum())].tobytes()
-        stops = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))].tolist()
-        return [raw[a + 1:b] for a, b in zip(stops, stops[1:], strict=False)]
+        _, ends, data = self._texts.take(pa.array(ids)).buffers()
+        stops = np.frombuffer(ends, np.int32)[np.concatenate(([0], np.cumsum(lengths)))].tolist()
+        raw = memoryview(data or b"")
+        return [bytes(raw[a + 1:b]) for a, b in zip(stops, stops[1:], strict=False)]
 
 
 @lru_cache(maxsize=2)
@@ -257,7 +346,6 @@ def _encoded(vocabulary: str, n: int) -> Callable[[Batches], Batches]:
                      pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                     ["id", "rank", "score", "ids"],
                 )
-        encoder.forget()
 
     return run
 

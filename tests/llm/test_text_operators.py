@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,7 +17,7 @@ from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import fit_quality, judge_quality, keep_good
 from feedlake.llm.queries import best_segmentations
 from feedlake.llm.repeats import _repeated_starts, cut_repeats, remove_repeats
-from feedlake.llm.segments import Lattice, decode_pieces, default_pieces, encode_pieces
+from feedlake.llm.segments import Lattice, PieceEncoder, decode_pieces, default_pieces, encode_pieces
 from feedlake.llm.similar import _block_pairs, _in_blocks, one_per_group, similar_groups
 from feedlake.llm.tokens import default_vocabulary
 
@@ -126,6 +127,21 @@ def test_segmentations_match_listing_all_of_them():
     assert len(set(best)) == 6
 
 
+def test_short_parts_are_segmented_together(monkeypatch):
+    encoder = PieceEncoder(default_pieces(), 1)
+    words = ["plain", "words", "été", "漢字", "a_b", "\U0001f9ff", "x" * 2000, "don't", "1234.5"]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w.encode()) for w in words])
+    starts = np.concatenate(([0], ends[:-1]))
+    expected = [encoder.lattice.top(w) for w in words]
+    passes, top = [], encoder.lattice.top
+    monkeypatch.setattr(encoder.lattice, "top", lambda text: passes.append(text) or top(text))
+    found = encoder._tops(data, starts, ends)
+    ids = [tuple(found.flat[b:b + n].tolist()) for b, n in zip(found.begin, found.size, strict=True)]
+    assert list(zip(found.score.tolist(), found.loss.tolist(), ids, strict=True)) == expected
+    assert set(passes) <= {"漢字", "\U0001f9ff", "x" * 2000}  # a rare character, or a long part
+
+
 def test_whole_texts_have_the_best_of_all_segmentations(spark):
     model = SentencePieceProcessor(model_file=default_pieces())
     scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())}
