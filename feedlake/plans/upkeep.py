@@ -29,9 +29,12 @@ def _in_files(rows: DataFrame, files: dict[_dt.date, int], order: list[str], tas
     Each row gets the number of its file: its place in the date's order, or its
     hash, scaled to the date's files.  Rows that tie in the order are placed by
     hash within their tie, so that one frequent value fills several files.
+    Dates of one file each need no places, so their rows move only once.
     """
+    if max(files.values()) == 1:
+        return rows.repartitionByRange(tasks, "created_date").sortWithinPartitions("created_date", *[F.col(c).desc() for c in order])
     spark = rows.sparkSession
-    wanted = spark.createDataFrame(list(files.items()), "created_date date, _files int")
+    wanted = F.broadcast(spark.createDataFrame(list(files.items()), "created_date date, _files int"))
     share = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)) / (1 << 20)
     if order:
         ahead = Window.partitionBy("created_date").orderBy(*[F.col(c).desc() for c in order])

@@ -376,7 +376,10 @@ def compact_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Compact a lake whose silver history was appended in many small files; return rows and files per run date."""
     root = scratch_root(spark, "compact_silver")
     for table, name in upkeep.SILVER_NAMES.items():
-        _t(spark, folder, name).repartition(4).write.partitionBy("created_date").parquet(lake.silver_path(root, table))
+        rows = _t(spark, folder, name)
+        for k in range(4):  # four appends leave every date in several files
+            part = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(4)) == k)
+            part.write.mode("append").partitionBy("created_date").parquet(lake.silver_path(root, table))
     return upkeep.compact_silver(spark, root)
 
 

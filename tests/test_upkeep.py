@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -149,3 +150,13 @@ def test_lake_in_another_file_format(spark, sf0001, tmp_path):
     assert list((tmp_path / "orc/silver").rglob("*.orc")) and not list((tmp_path / "orc/gold").rglob("*.parquet"))
     again = dict(daily.daily_refresh(spark, str(tmp_path / "orc"), pages, day, "orc").collect())
     assert again == orc
+
+
+def test_compaction_moves_unordered_rows_once(spark):
+    day = dt.date(2020, 5, 1)
+    rows = spark.range(10).selectExpr("id", "date'2020-05-01' AS created_date")
+    for files in (1, 3):
+        plan = upkeep._in_files(rows, {day: files}, [], 4)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    ordered = upkeep._in_files(rows, {day: 1}, ["id"], 4)._jdf.queryExecution().executedPlan().toString()
+    assert ordered.count("Exchange") == 1
