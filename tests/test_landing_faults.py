@@ -61,3 +61,10 @@ def test_equal_gold_counts_spread_over_sort_partitions(spark):
     sizes = sort_by_gold(rows).rdd.glom().map(len).collect()
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(sizes) < 10_000
+
+
+def test_pages_of_one_file_are_parsed_by_all_cores(spark):
+    pages = spark.range(20).selectExpr("id AS fetch_id", "date'2024-02-01' AS run_date").coalesce(1)
+    dealt = daily._of_dates(pages, [DAY])
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(r.fetch_id for r in dealt.collect()) == list(range(20))
