@@ -31,6 +31,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Bytes of distinct parts that are segmented together, and the longest part among them.
 TOGETHER = 1 << 16
 LONG_PART = 1024
+#: Bytes of texts that are encoded, and ids that are decoded, at a time.
+ENCODED_BYTES = 1 << 18
 DECODED_IDS = 1 << 17
 SPACE = "▁"
 NOWHERE = float("-inf")
@@ -151,7 +153,7 @@ class PieceTree:
         inner = dict.fromkeys([b"", *(piece[:k] for piece in known for k in range(1, len(piece)))])
         nodes = {start: n for n, start in enumerate([*inner, *(piece for piece in known if piece not in inner)])}
         self.inner = len(inner)
-        self.after = np.full((len(inner), 256), len(nodes), np.int32)
+        self.after = np.full((len(inner), 256), len(nodes), np.min_scalar_type(len(nodes)))
         self.piece = np.full(len(nodes) + 1, -1, np.int32)
         self.score = np.zeros(len(nodes) + 1)
         for start, n in nodes.items():
@@ -162,7 +164,7 @@ class PieceTree:
 
     def _edges(self, data: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and node of every piece in ``data`` that ends by its start's ``stop``."""
-        at, node, length, found = np.arange(len(data)), np.zeros(len(data), np.int32), 0, []
+        at, node, length, found = np.arange(len(data)), np.zeros(len(data), self.after.dtype), 0, []
         while len(at):
             node = self.after[node, data[at + length]]
             length += 1
@@ -222,32 +224,37 @@ def _changed(best: list[Change], part: int, losses: list[float], n: int) -> list
     return sorted(best + more)[:n]
 
 
+def _vocabulary(file: str) -> Iterator[tuple[bytes, float | None]]:
+    """What each id of a SentencePiece model file spells, and its score; byte pieces and control marks have none."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=file)
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            yield bytes([int(piece[3:5], 16)]), None
+        elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+            yield b"", None
+        else:
+            yield piece.replace(SPACE, " ").encode(), model.get_score(i)
+
+
 class PieceEncoder:
-    """Encodes and decodes texts with a SentencePiece model file's pieces and scores."""
+    """Finds the ``n`` best segmentations of texts with a SentencePiece model file's pieces and scores."""
 
     def __init__(self, vocabulary: str, n: int):
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=vocabulary)
-        pieces, byte_ids, texts = {}, [0] * 256, []
+        pieces, byte_ids = {}, [0] * 256
         joined = np.zeros((256, 256), bool)
-        for i in range(model.get_piece_size()):
-            piece = model.id_to_piece(i).replace(SPACE, " ")
-            raw = piece.encode()
-            if model.is_byte(i):
-                raw = bytes([int(piece[3:5], 16)])
-                byte_ids[raw[0]] = i
-            elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
-                raw = b""
-            else:
-                pieces[piece] = (i, model.get_score(i))
+        for i, (raw, score) in enumerate(_vocabulary(vocabulary)):
+            if score is not None:
+                pieces[raw.decode()] = (i, score)
                 if len(raw) > 1:
                     joined[list(raw[:-1]), list(raw[1:])] = True
-            texts.append(raw)
+            elif raw:
+                byte_ids[raw[0]] = i
         joined[0x80:] = joined[:, 0x80:] = True
         self.n, self.cut = n, ~joined
         self.lattice, self.tree = Lattice(pieces, byte_ids), PieceTree(pieces)
-        self._texts = pa.array(texts, pa.binary())
 
     def _tops(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Tops:
         """The best segmentation of each part ``data[start:end]``."""
@@ -320,6 +327,13 @@ class PieceEncoder:
                     at = ends[k]
                 yield text, rank, total - cost, np.concatenate((*pieces, ids[at:]))
 
+
+class PieceDecoder:
+    """Spells texts from their ids, without the tables that only encoding needs."""
+
+    def __init__(self, vocabulary: str):
+        self._texts = pa.array([raw for raw, _ in _vocabulary(vocabulary)], pa.binary())
+
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The texts of consecutive runs of ``lengths`` ids."""
         _, ends, data = self._texts.take(pa.array(ids)).buffers()
@@ -328,17 +342,23 @@ class PieceEncoder:
         return [bytes(raw[a + 1:b]) for a, b in zip(stops, stops[1:], strict=False)]
 
 
-@lru_cache(maxsize=2)
-def piece_encoder(vocabulary: str, n: int = 1) -> PieceEncoder:
+@lru_cache(maxsize=1)
+def piece_encoder(vocabulary: str, n: int) -> PieceEncoder:
     """The Python worker's encoder for a vocabulary file."""
     return PieceEncoder(vocabulary, n)
 
 
+@lru_cache(maxsize=1)
+def piece_decoder(vocabulary: str) -> PieceDecoder:
+    """The Python worker's decoder for a vocabulary file."""
+    return PieceDecoder(vocabulary)
+
+
 def _encoded(vocabulary: str, n: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         encoder = piece_encoder(vocabulary, n)
         for batch in batches:
-            for texts in chunks(batch.column(1)):
+            for texts in chunks(batch.column(1), ENCODED_BYTES):
                 text, rank, score, ids = zip(*encoder.encode(texts), strict=True)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -368,7 +388,7 @@ def encode_pieces(
 
 def _decoded(vocabulary: str) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        encoder = piece_encoder(vocabulary)
+        decoder = piece_decoder(vocabulary)
         for batch in batches:
             ids = batch.column(batch.num_columns - 1)
             lengths = np.asarray(ids.value_lengths().fill_null(0))
@@ -377,7 +397,7 @@ def _decoded(vocabulary: str) -> Callable[[Batches], Batches]:
             while first < len(lengths):  # a bounded number of ids at a time, or one long text
                 before = total[first] - lengths[first]
                 last = max(first + 1, int(np.searchsorted(total, before + DECODED_IDS, "right")))
-                texts = encoder.decode(np.asarray(ids[first:last].flatten()), lengths[first:last])
+                texts = decoder.decode(np.asarray(ids[first:last].flatten()), lengths[first:last])
                 yield batch.slice(first, last - first).append_column(
                     "text", pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
                 )

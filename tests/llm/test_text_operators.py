@@ -7,11 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from feedlake.llm import segments
 from feedlake.llm.language import fit_languages, identify_language
 from feedlake.llm.packing import pack_documents
 from feedlake.llm.quality import fit_quality, judge_quality, keep_good
@@ -142,6 +144,17 @@ def test_short_parts_are_segmented_together(monkeypatch):
     assert set(passes) <= {"漢字", "\U0001f9ff", "x" * 2000}  # a rare character, or a long part
 
 
+def test_workers_hold_little_at_a_time(monkeypatch):
+    texts = ["some words that are encoded together " * 1000] * 20
+    rows = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array(texts)], ["id", "text"])
+    encoded = list(segments._encoded(default_pieces(), 2)(iter([rows])))
+    assert max(batch.num_rows for batch in encoded) <= 2 * 8
+    segments.piece_encoder.cache_clear()
+    monkeypatch.setattr(segments, "PieceEncoder", None)  # its tables are large, and spelling texts needs none of them
+    spelled = [t for batch in segments._decoded(default_pieces())(iter(encoded)) for t in batch["text"].to_pylist()]
+    assert spelled == [t for t in texts for _ in range(2)]
+
+
 def test_whole_texts_have_the_best_of_all_segmentations(spark):
     model = SentencePieceProcessor(model_file=default_pieces())
     scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())}
