@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.operators.listings import element_fields, ingest_bronze_rows, listing_elements, quarantine_rows, valid_listings
+from feedlake.operators.listings import ingest_bronze_rows, listing_elements, quarantine_rows, valid_listings, with_fields
 from feedlake.schemas import BRONZE, LISTING_PAGES
 from feedlake.sources import lake
 from feedlake.streaming.common import BATCH_ID, file_stream, read_batches, read_batches_of, run, write_batch
@@ -89,7 +89,7 @@ UNIQUE_OBSERVATIONS = T.StructType(
 def _candidates(pages: DataFrame) -> DataFrame:
     """Post elements of valid pages with their fetch and position in the body."""
     elements = listing_elements(valid_listings(pages), "fetch_id", "run_date")
-    posts = elements.select("fetch_id", "run_date", "position", element_fields("element", _FIRST_FIELDS).alias("c"))
+    posts = with_fields(elements, "c", _FIRST_FIELDS)
     return posts.where(F.col("c.id").isNotNull()).select(
         F.col("c.id").alias("post_id"), "fetch_id", F.col("position").cast(T.IntegerType()).alias("position"),
         "c.score", "c.num_comments", "c.subreddit", "c.author", "run_date",
@@ -190,9 +190,7 @@ def start_daily_subreddit_activity(
         batch = valid_listings(batch).withColumn("_late", is_late(late_after_days)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(batch.where(F.col("_late")).select("fetch_id", "run_date"), late_loc, batch_id)
-            posts = listing_elements(batch.where(~F.col("_late")), "run_date").select(
-                "run_date", element_fields("element", _ACTIVITY_FIELDS).alias("data")
-            )
+            posts = with_fields(listing_elements(batch.where(~F.col("_late")), "run_date"), "data", _ACTIVITY_FIELDS)
             peaks = (
                 posts.where(F.col("data.subreddit").isNotNull())
                 .groupBy("run_date", F.col("data.subreddit").alias("subreddit"), F.col("data.id").alias("post_id"))

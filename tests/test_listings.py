@@ -51,6 +51,13 @@ def test_quarantine_reasons_and_lengths(spark):
             assert got[i] == (case.split("_")[0] if case.startswith("malformed") else "not_listing", len(body))
 
 
+def test_bodies_and_posts_are_parsed_once(spark):
+    bronze = ingest_bronze_rows(pages_df(spark, [page(1, "2024-02-16", listing([]))]).repartition(2))
+    plan = bronze._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1  # to validate a body
+    assert plan.count("from_json(") == 2  # to split a body into posts, and to read a post's fields
+
+
 def test_bronze_keeps_declared_and_extra_fields(spark):
     posts = [
         post("p1", "ann", "cats", 10, "", {"gid_1": 1, "gid_4": 7}, [], link_flair_text="news", surprise=1),
